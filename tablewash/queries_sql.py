@@ -307,3 +307,9 @@ INFER_CLEAN_SCHEMA_SQL = (
     "(8, 'country', 'string'), (9, 'notes', 'string'), (10, 'order_total', 'double'), (11, 'cleaned_at', 'string'), "
     "(12, 'pipeline_version', 'string'), (13, 'status', 'string')) AS t(ordinal_position, column_name, data_type)"
 )
+
+READ_RAW_CSV_SQL = f"SELECT {_DATA} FROM raw_orders"
+CRAWL_RAW_ORDERS_SQL = (
+    "SELECT * FROM (VALUES " + ", ".join(f"({i}, '{c}', 'string')" for i, c in enumerate(_DATA.split(", "), start=1))
+    + ") AS t(ordinal_position, column_name, data_type)"
+)

@@ -104,14 +104,14 @@ def merged_definition(stored: DataFrame, discovered: DataFrame) -> DataFrame:
     old = stored.select("column_name", F.col("ordinal_position").alias("old_pos"), F.lower("data_type").alias("old_type"))
     new = discovered.select("column_name", F.col("ordinal_position").alias("new_pos"), F.lower("data_type").alias("new_type"))
     both = old.join(new, "column_name", "full_outer")
-    order = F.when(F.col("old_pos").isNotNull(), F.struct(F.lit(0), F.col("old_pos"))).otherwise(
-        F.struct(F.lit(1), F.col("new_pos"))
-    )
     ranked = both.select(
-        "column_name", F.coalesce("new_type", "old_type").alias("data_type"), order.alias("_order")
+        "column_name",
+        F.coalesce("new_type", "old_type").alias("data_type"),
+        F.when(F.col("old_pos").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_added"),
+        F.coalesce("old_pos", "new_pos").alias("_pos"),
     )
     return ranked.select(
-        F.row_number().over(Window.orderBy("_order")).cast("int").alias("ordinal_position"),
+        F.row_number().over(Window.orderBy("_added", "_pos")).cast("int").alias("ordinal_position"),
         "column_name",
         "data_type",
     )
