@@ -313,3 +313,8 @@ CRAWL_RAW_ORDERS_SQL = (
     "SELECT * FROM (VALUES " + ", ".join(f"({i}, '{c}', 'string')" for i, c in enumerate(_DATA.split(", "), start=1))
     + ") AS t(ordinal_position, column_name, data_type)"
 )
+
+_CSV_ONLY = "(SELECT * FROM raw_orders WHERE ends_with(source_file, '.csv'))"
+STREAM_REVENUE_BY_STATUS_SQL = REVENUE_BY_STATUS_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
+STREAM_ORDERS_BY_COUNTRY_SQL = ORDERS_BY_COUNTRY_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
+STREAM_QUALITY_FUNNEL_SQL = QUALITY_FUNNEL_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
