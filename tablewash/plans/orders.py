@@ -160,15 +160,23 @@ def finish(df: DataFrame, run_time: datetime | None = None, version: str = PIPEL
     )
 
 
-def clean_rows(deduplicated: DataFrame) -> DataFrame:
-    """Stages 2-7 on de-duplicated raw rows: normalised, typed rows that pass every rule."""
-    normalized = normalize_orders(deduplicated.select(*DATA_COLUMNS))
+def clean_rows(groups: DataFrame) -> DataFrame:
+    """Stages 2-7 on de-duplicated raw rows (``counted_rows`` output): normalised,
+    typed rows that pass every rule.
+
+    The rule check is tied to the group's ``copies`` count, an aggregate
+    result, so Catalyst keeps it above the de-duplicating aggregate: the rules
+    run once per distinct row in the parallel stage after the shuffle rather
+    than once per raw row in the scan.
+    """
+    normalized = normalize_orders(groups.select(*DATA_COLUMNS, "copies"))
     passes = F.lit(True)
     for r in rules():
         passes = passes & ~F.coalesce(r.broken, F.lit(False))
-    return normalized.filter(passes)
+    kept = F.coalesce(F.when(F.col("copies") > 0, passes), F.lit(False))
+    return normalized.filter(kept).drop("copies")
 
 
 def clean_orders(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The whole preset on raw order rows (text columns, header names)."""
-    return finish(clean_rows(distinct_rows(raw)), run_time)
+    return finish(clean_rows(counted_rows(raw)), run_time)
