@@ -7,7 +7,7 @@ row per key per task however large the table is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import round_half_up
@@ -94,3 +94,29 @@ def saved_report_rows(df: DataFrame, k: int = 10) -> DataFrame:
         F.lit(None).cast("double").alias("revenue"),
     )
     return total.unionByName(by_status).unionByName(top)
+
+
+def top_customers(df: DataFrame, k: int = 10, customer: str = "customer_name", total: str = "order_total") -> DataFrame:
+    """The ``k`` customers with the most rows, with their revenue and share of all rows.
+
+    The top ``k`` is a bounded top-k; the share divides by the overall row
+    count, attached through a union with the one-row total, so no step holds
+    more than ``k + 1`` rows beyond the aggregation itself.
+    """
+    per_customer = df.groupBy(customer).agg(
+        F.count(F.lit(1)).alias("orders"), round_half_up(F.sum(total), 2).alias("revenue")
+    )
+    top = per_customer.orderBy(F.desc("orders"), F.asc(customer)).limit(k).withColumn("_total", F.lit(None).cast("bigint"))
+    overall = df.agg(F.count(F.lit(1)).alias("_total")).select(
+        F.lit(None).cast("string").alias(customer),
+        F.lit(None).cast("bigint").alias("orders"),
+        F.lit(None).cast("double").alias("revenue"),
+        "_total",
+    )
+    both = top.unionByName(overall)
+    everything = Window.partitionBy()
+    return (
+        both.withColumn("_all", F.max("_total").over(everything))
+        .filter(F.col("_total").isNull())
+        .select(customer, "orders", "revenue", F.round(F.col("orders") / F.col("_all"), 6).alias("order_share"))
+    )

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.dates import normalize_date
 from tablewash.functions.numbers import round_half_up, to_double_plain, to_int_truncating
-from tablewash.functions.rules import EMAIL_PATTERN, Rule, first_failing_stage, order_rules
+from tablewash.functions.rules import Rule, first_failing_stage, order_rules
 from tablewash.functions.text import lower_case, null_if_token, strip_spaces, title_case
 from tablewash.operators.normalize import run_timestamp
 from tablewash.spec import CLEAN_COLUMNS, DATA_COLUMNS, PIPELINE_VERSION, STAGES

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.functions.rules import EMAIL_PATTERN
 from tablewash.operators import normalize as N
 from tablewash.operators import quality as Q
 from tablewash.operators import reports as R
@@ -118,7 +119,7 @@ def require_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_email(spark: SparkSession, base_dir: str) -> DataFrame:
     cased = N.lower_case(_tidy(spark, base_dir), O.CODE_COLUMNS)
-    return V.validate_pattern(cased, "email", O.EMAIL_PATTERN, allow_null=True)
+    return V.validate_pattern(cased, "email", EMAIL_PATTERN, allow_null=True)
 
 
 def validate_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,6 +229,21 @@ def batch_only_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def late_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows by days between order date and their file's first upload."""
+    return Q.lateness_profile(raw_rows(spark, base_dir), A.first_creation(events(spark, base_dir)))
+
+
+def status_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw status spellings and the status the clean table stores for each."""
+    return Q.status_values(raw_rows(spark, base_dir))
+
+
+def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers with most clean rows, their revenue and share of rows."""
+    return R.top_customers(clean(spark, base_dir), 10)
+
+
 # Arrivals ---------------------------------------------------------------------
 
 def arrival_trigger_runs(spark: SparkSession, base_dir: str) -> DataFrame:

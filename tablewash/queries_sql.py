@@ -318,3 +318,23 @@ _CSV_ONLY = "(SELECT * FROM raw_orders WHERE ends_with(source_file, '.csv'))"
 STREAM_REVENUE_BY_STATUS_SQL = REVENUE_BY_STATUS_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
 STREAM_ORDERS_BY_COUNTRY_SQL = ORDERS_BY_COUNTRY_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
 STREAM_QUALITY_FUNNEL_SQL = QUALITY_FUNNEL_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
+
+LATE_ORDER_PROFILE_SQL = (
+    f"WITH f AS ({_FILES.format(where='')}), "
+    f"g AS (SELECT {_DATA}, min(file_no) AS keeper FROM raw_orders JOIN f USING (source_file) GROUP BY ALL), "
+    f"s AS (SELECT *, {_STAGE} AS stage FROM ({_normalized('g', 'keeper')})), "
+    "d AS (SELECT CAST(f.first_event_time AS DATE) - CAST(s.order_date AS DATE) AS days FROM s JOIN f ON s.keeper = f.file_no "
+    "WHERE s.stage IS NULL) "
+    "SELECT CASE WHEN days < 0 THEN 'after upload' WHEN days <= 3 THEN '0-3 days' WHEN days <= 30 THEN '4-30 days' "
+    "WHEN days <= 365 THEN '31-365 days' ELSE 'over 365 days' END AS lateness, count(*)::BIGINT AS row_count, "
+    "min(days)::INTEGER AS min_days, max(days)::INTEGER AS max_days FROM d GROUP BY 1"
+)
+STATUS_VALUE_PROFILE_SQL = (
+    f"SELECT status AS status_raw, NULLIF(lower({_tidy('status')}), '') AS stored_status, count(*)::BIGINT AS row_count "
+    "FROM raw_orders GROUP BY status"
+)
+TOP_CUSTOMERS_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT customer_name, count(*)::BIGINT AS orders, {_REVENUE} AS revenue, "
+    "round(count(*) / (SELECT count(*) FROM c), 6) AS order_share FROM c GROUP BY customer_name "
+    "ORDER BY orders DESC, customer_name COLLATE \"C\" LIMIT 10"
+)

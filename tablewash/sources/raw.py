@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewash.spec import DATA_COLUMNS, SOURCE_COLUMN
+from tablewash.spec import DATA_COLUMNS
 
 # Reader options of a raw order file. Directories below the prefix are dates,
 # not partition columns, so they are listed recursively.
@@ -56,14 +55,3 @@ def read_raw_csv(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     return reader.csv(path)
-
-
-def with_source_key(df: DataFrame, root: str, out: str = SOURCE_COLUMN) -> DataFrame:
-    """Add the key of each row's file, relative to the bucket root ``root``."""
-    prefix = root.rstrip("/") + "/"
-    if "://" not in prefix and not prefix.startswith("file:"):
-        prefix = "file:" + prefix
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    local = F.regexp_replace(path, r"^file:/+", "/")
-    base = F.regexp_replace(F.lit(prefix), r"^file:/+", "/")
-    return df.withColumn(out, F.when(local.startswith(base), F.substring(local, F.length(base) + 1, 1 << 30)).otherwise(path))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import round_half_up
-from tablewash.operators.quality import _funnel_from_counts
+from tablewash.operators.quality import funnel_rows
 from tablewash.plans.orders import stage_expression, with_normalized
 from tablewash.streaming.clean_on_arrival import arrival_stream, clean_arrivals, distinct_arrivals
 
@@ -74,7 +74,7 @@ def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, snaps
         F.sum(F.when(F.col("kind") != "raw", rows)).alias("distinct_rows"),
         *[F.coalesce(F.sum(F.when(F.col("kind") == s, rows)), F.lit(0)).alias(s) for s in ("mandatory", "email", "numeric")],
     )
-    return _funnel_from_counts(counts)
+    return funnel_rows(counts)
 
 
 __all__ = [
