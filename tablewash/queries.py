@@ -61,22 +61,27 @@ def _tidy(spark: SparkSession, base_dir: str) -> DataFrame:
 # Row-wise steps -------------------------------------------------------------
 
 def trim_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows with leading and trailing spaces stripped from the ten data columns."""
     return N.trim_strings(raw_rows(spark, base_dir).select(*RAW_COLUMNS), DATA_COLUMNS)
 
 
 def nullify_null_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trimmed raw rows with NULL tokens (any case) turned into nulls."""
     return _tidy(spark, base_dir)
 
 
 def title_case_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied raw rows with customer names and countries title-cased word by word."""
     return N.title_case(_tidy(spark, base_dir), O.NAME_COLUMNS)
 
 
 def lower_case_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied raw rows with status and e-mail lower-cased."""
     return N.lower_case(_tidy(spark, base_dir), O.CODE_COLUMNS)
 
 
 def normalize_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct raw order date text with its yyyy-MM-dd value (null if no form fits)."""
     texts = raw_rows(spark, base_dir).select(F.col("order_date").alias("order_date_raw")).filter(
         F.col("order_date_raw").isNotNull()
     ).distinct()
@@ -84,6 +89,7 @@ def normalize_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct tidied quantity text with its integer value."""
     texts = _tidy(spark, base_dir).select(F.col("quantity").alias("quantity_raw")).filter(
         F.col("quantity_raw").isNotNull()
     ).distinct()
@@ -91,6 +97,7 @@ def cast_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cast_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct tidied unit price text with its double value."""
     texts = _tidy(spark, base_dir).select(F.col("unit_price").alias("unit_price_raw")).filter(
         F.col("unit_price_raw").isNotNull()
     ).distinct()
@@ -98,36 +105,43 @@ def cast_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def derive_order_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order id, typed quantity and price, and their rounded product, per raw row."""
     typed = N.cast_double(N.cast_integer(_tidy(spark, base_dir), ["quantity"]), ["unit_price"])
     return N.derive_total(typed).select("order_id", "quantity", "unit_price", "order_total")
 
 
 def add_audit_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows stamped with the run time and the job version."""
     return N.add_audit_columns(raw_rows(spark, base_dir).select(*RAW_COLUMNS))
 
 
 def drop_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct combination of the ten raw data columns."""
     return O.distinct_rows(raw_rows(spark, base_dir))
 
 
 # Filters ----------------------------------------------------------------------
 
 def require_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied, date-parsed rows that have every mandatory field."""
     dated = N.normalize_dates(_tidy(spark, base_dir), "order_date")
     return V.require_fields(dated, O.REQUIRED_COLUMNS, not_null=["order_date"])
 
 
 def validate_email(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied, lower-cased rows whose e-mail is missing or well formed."""
     cased = N.lower_case(_tidy(spark, base_dir), O.CODE_COLUMNS)
     return V.validate_pattern(cased, "email", EMAIL_PATTERN, allow_null=True)
 
 
 def validate_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied rows whose quantity is a whole number from 1 to 10000."""
     typed = N.cast_integer(_tidy(spark, base_dir), ["quantity"])
     return V.validate_range(typed, "quantity", ge=1, le=O.QUANTITY_MAX)
 
 
 def validate_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tidied rows whose unit price is a number above zero."""
     typed = N.cast_double(_tidy(spark, base_dir), ["unit_price"])
     return V.validate_positive(typed, "unit_price")
 
@@ -135,34 +149,42 @@ def validate_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reports on the clean rows --------------------------------------------------
 
 def count_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of clean rows."""
     return R.count_rows(clean(spark, base_dir)).limit(1)
 
 
 def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows and revenue per status, most revenue first."""
     return R.revenue_by_status(clean(spark, base_dir))
 
 
 def orders_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows per country, most first."""
     return R.orders_by_country(clean(spark, base_dir))
 
 
 def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten countries with most clean rows."""
     return R.top_countries(clean(spark, base_dir), 10)
 
 
 def lookup_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All clean rows of one customer, by exact name."""
     return V.lookup(clean(spark, base_dir), "customer_name", LOOKUP_CUSTOMER)
 
 
 def preview_clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five clean rows."""
     return R.preview(clean(spark, base_dir), 5)
 
 
 def repeated_order_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids on two or more clean rows, with their distinct products."""
     return R.repeated_keys(clean(spark, base_dir), "order_id", "product")
 
 
 def normalized_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows that are identical once cleaned although their raw rows differed."""
     return Q.normalized_duplicates(clean(spark, base_dir))
 
 
@@ -183,38 +205,47 @@ def saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 # Quality metrics ------------------------------------------------------------
 
 def quality_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows entering, dropped by and leaving each cleansing stage."""
     return Q.quality_funnel(raw_rows(spark, base_dir))
 
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw, clean and removed row counts of a run."""
     return Q.run_summary(raw_rows(spark, base_dir))
 
 
 def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dropped raw row with the first stage it fails."""
     return Q.rejected_rows(raw_rows(spark, base_dir))
 
 
 def rule_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking each validation rule, every rule checked independently."""
     return Q.rule_violation_counts(raw_rows(spark, base_dir))
 
 
 def column_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, blanks and NULL tokens per raw column."""
     return Q.column_null_profile(raw_rows(spark, base_dir))
 
 
 def date_format_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows per accepted date form, unparsed and null dates."""
     return Q.date_form_usage(raw_rows(spark, base_dir))
 
 
 def duplicate_row_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of exact raw copies, with copies and files."""
     return Q.duplicate_groups(raw_rows(spark, base_dir))
 
 
 def funnel_by_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality funnel per raw file, duplicates charged to later files."""
     return Q.funnel_by_file(raw_rows(spark, base_dir), A.first_creation(events(spark, base_dir)))
 
 
 def clean_rows_added_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows each .csv file adds, in arrival order."""
     csv_rows = raw_rows(spark, base_dir).filter(F.col(SOURCE_COLUMN).endswith(A.CSV_SUFFIX))
     return Q.clean_rows_added_per_file(csv_rows, A.first_creation(events(spark, base_dir)))
 
@@ -247,14 +278,17 @@ def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 # Arrivals ---------------------------------------------------------------------
 
 def arrival_trigger_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Storage events that start a cleansing run, with the key passed on."""
     return A.trigger_runs(events(spark, base_dir))
 
 
 def files_to_process(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Announced raw files with first and last announcement, deliveries and uploads."""
     return A.announced_files(events(spark, base_dir))
 
 
 def ignored_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Storage events that start no run, with the reason."""
     return A.ignored_events(events(spark, base_dir))
 
 
@@ -285,16 +319,19 @@ def crawl_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def infer_clean_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns and types of the written clean output."""
     out, _ = _written(spark, base_dir, "clean_orders")
     return C.infer_schema(spark, out, "parquet")
 
 
 def partition_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files, bytes and rows per status partition of the written output."""
     out, _ = _written(spark, base_dir, "clean_orders")
     return inventory_of(spark, out)
 
 
 def read_status_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored clean rows of the 'pending' partition, read by pruning."""
     out, _ = _written(spark, base_dir, "clean_orders")
     return read_partition(spark, out, LOOKUP_STATUS)
 

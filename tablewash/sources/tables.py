@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def spread_small_input(df: DataFrame, seed: int = 17) -> DataFrame:
-    """Spread ``df`` over the cluster when its scan yields fewer splits than cores.
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
 
     A large input already has many splits and is returned as it is; only a
     scan of a few unsplittable files (which would leave most cores idle) pays
-    for the extra exchange. Rows go to partitions by a seeded random key: a
-    plain round-robin exchange would let Catalyst push the later filters below
-    it, back into the single scan task. The key is the same on a task retry,
-    since it depends only on the seed, the split and the row's position in it.
+    for the extra exchange. Round-robin partitioning is deterministic, so task
+    retries see the same rows and identical subplans can share the exchange.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, F.rand(seed))
+        return df.repartition(parallelism)
     return df
 
 

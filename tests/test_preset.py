@@ -88,3 +88,13 @@ def test_job_registers_table(spark):
     assert spark.table("lake_db.clean_orders").count() == 5
     assert result.counts["duplicates"] == 1 and "order_id" in result.preview
     assert os.path.basename(out)
+
+
+def test_large_duplicate_group_expands_fully(spark):
+    # Made-up row repeated more times than one expansion chunk holds.
+    row = ("77", "Big Buyer", "big@example.com", "2024-02-02", "Crate", "5", "1.50", "Chile", "completed", None, "c.csv")
+    bad = ("78", "Big Buyer", "big@", "2024-02-02", "Crate", "5", "1.50", "Chile", "completed", None, "c.csv")
+    raw = frame(spark, [row] * 9000 + [bad] * 3)
+    counts = {r.stage: r["count"] for r in Q.rejected_rows(raw).groupBy("stage").count().collect()}
+    assert counts == {"duplicates": 8999 + 2, "email": 1}
+    assert clean_orders(raw).count() == 1
