@@ -179,7 +179,7 @@ def table_definitions(spark: SparkSession, database: str) -> DataFrame:
     for t in spark.catalog.listTables(database):
         if t.isTemporary:
             continue
-        cols = spark.catalog.listColumns(t.name, database)
+        cols = spark.catalog.listColumns(f"{database}.{t.name}")
         parts = ",".join(c.name for c in cols if c.isPartition)
         rows.append((t.name, len(cols), parts))
     return spark.createDataFrame(rows, "table_name string, column_count int, partition_columns string")
