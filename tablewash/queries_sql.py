@@ -309,9 +309,42 @@ INFER_CLEAN_SCHEMA_SQL = (
 )
 
 READ_RAW_CSV_SQL = f"SELECT {_DATA} FROM raw_orders"
-CRAWL_RAW_ORDERS_SQL = (
-    "SELECT * FROM (VALUES " + ", ".join(f"({i}, '{c}', 'string')" for i, c in enumerate(_DATA.split(", "), start=1))
-    + ") AS t(ordinal_position, column_name, data_type)"
+def _accepts_all(c: str, test: str) -> str:
+    return f"bool_and(CASE WHEN {c} IS NULL THEN true ELSE {test} END)"
+
+
+def _inferred_type(c: str) -> str:
+    integer = f"regexp_full_match({c}, '[+-]?[0-9]+')"
+    checks = [
+        ("int", f"{integer} AND TRY_CAST({c} AS INTEGER) IS NOT NULL"),
+        ("bigint", f"{integer} AND TRY_CAST({c} AS BIGINT) IS NOT NULL"),
+        ("double", f"regexp_full_match({c}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|[+-]?(NaN|Infinity)')"),
+        ("boolean", f"lower({c}) IN ('true', 'false')"),
+    ]
+    whens = " ".join(f"WHEN count({c}) > 0 AND {_accepts_all(c, t)} THEN '{k}'" for k, t in checks)
+    return f"CASE {whens} ELSE 'string' END"
+
+
+# Discovered types of the raw columns, in header order.
+CRAWL_RAW_ORDERS_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS ordinal_position, '{c}' AS column_name, {_inferred_type(c)} AS data_type FROM raw_orders"
+    for i, c in enumerate(_DATA.split(", "), start=1)
+)
+SYNC_RAW_SCHEMA_SQL = (
+    "WITH s AS (SELECT column_name, lower(data_type) AS old_type FROM catalog_columns "
+    "WHERE database_name = 'lake_db' AND table_name = 'raw_orders'), "
+    f"d AS (SELECT column_name, lower(data_type) AS new_type FROM ({CRAWL_RAW_ORDERS_SQL})), "
+    "j AS (SELECT COALESCE(s.column_name, d.column_name) AS column_name, old_type, new_type FROM s FULL OUTER JOIN d "
+    "ON s.column_name = d.column_name) "
+    "SELECT column_name, CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END "
+    "AS change_kind, old_type, new_type FROM j WHERE old_type IS DISTINCT FROM new_type"
+)
+SAVED_REPORTS_SQL = (
+    f"WITH c AS ({CLEAN_ROWS_SQL}) "
+    "SELECT 'total_clean_orders' AS report, NULL::VARCHAR AS group_value, count(*)::BIGINT AS orders, NULL::DOUBLE AS revenue FROM c "
+    f"UNION ALL SELECT 'revenue_by_status', status, count(*)::BIGINT, {_REVENUE} FROM c GROUP BY status "
+    "UNION ALL SELECT * FROM (SELECT 'top_countries', country, count(*)::BIGINT AS orders, NULL::DOUBLE FROM c GROUP BY country "
+    "ORDER BY orders DESC, country COLLATE \"C\" LIMIT 10)"
 )
 
 _CSV_ONLY = "(SELECT * FROM raw_orders WHERE ends_with(source_file, '.csv'))"
