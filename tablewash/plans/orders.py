@@ -15,9 +15,10 @@ Stages, in the order that defines the result:
    are dropped;
 8. ``order_total``, ``cleaned_at`` and ``pipeline_version`` are added.
 
-Only stage 1 shuffles. Everything after it is one code-generated projection
-and filter; the filters sit on top of the de-duplicating aggregate, whose
-grouping keys they read, so Catalyst evaluates them before the shuffle.
+Only stage 1 shuffles (a hash aggregate on the ten columns, partially
+aggregated in every task before the exchange). Everything after it is one
+code-generated projection and filter, evaluated once per distinct row in the
+parallel stage after the shuffle.
 """
 
 from __future__ import annotations
@@ -148,18 +149,36 @@ def counted_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     return raw.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), *extra)
 
 
-def finish(df: DataFrame, run_time: datetime | None = None, version: str = PIPELINE_VERSION) -> DataFrame:
-    """Stage 8 on normalised, validated rows; the result has the clean table's columns."""
+def finish(
+    df: DataFrame,
+    run_time: datetime | None = None,
+    version: str = PIPELINE_VERSION,
+    cleaned_at: Column | None = None,
+) -> DataFrame:
+    """Stage 8 on normalised, validated rows; the result has the clean table's columns.
+
+    ``cleaned_at`` defaults to the run time read once on the driver; a stream
+    passes its batch time instead.
+    """
+    stamp = cleaned_at if cleaned_at is not None else F.lit(run_timestamp(run_time))
     return df.select(
-        *[F.col(c) for c in CLEAN_COLUMNS[:9] if c != "status"],
+        *[F.col(c) for c in CLEAN_COLUMNS[:9]],
         round_half_up(F.col(QUANTITY_COLUMN) * F.col(PRICE_COLUMN), 2).alias("order_total"),
-        F.lit(run_timestamp(run_time)).alias("cleaned_at"),
+        stamp.alias("cleaned_at"),
         F.lit(version).alias("pipeline_version"),
         # An empty status is stored as null, as the partitioned table reads it back.
         F.when(F.col("status") != F.lit(""), F.col("status")).alias("status"),
     )
 
 
+def passes_rules() -> Column:
+    """True for a normalised row that breaks no rule."""
+    passes = F.lit(True)
+    for r in rules():
+        passes = passes & ~F.coalesce(r.broken, F.lit(False))
+    return passes
+
+
 def clean_rows(groups: DataFrame) -> DataFrame:
     """Stages 2-7 on de-duplicated raw rows (``counted_rows`` output): normalised,
     typed rows that pass every rule.
@@ -170,10 +189,7 @@ def clean_rows(groups: DataFrame) -> DataFrame:
     than once per raw row in the scan.
     """
     normalized = normalize_orders(groups.select(*DATA_COLUMNS, "copies"))
-    passes = F.lit(True)
-    for r in rules():
-        passes = passes & ~F.coalesce(r.broken, F.lit(False))
-    kept = F.coalesce(F.when(F.col("copies") > 0, passes), F.lit(False))
+    kept = F.coalesce(F.when(F.col("copies") > 0, passes_rules()), F.lit(False))
     return normalized.filter(kept).drop("copies")
 
 
