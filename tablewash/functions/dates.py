@@ -76,13 +76,14 @@ def date_form_class(col: Column) -> Column:
     """Name of the first form that parses ``col``; 'unparsed' for other text, 'null' for null."""
     parts = F.split(F.regexp_replace(col, _SHAPES, _FORM_PARTS), r"\|", -1)
     separator, year_first, name = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    ymd_dash, dmy_slash, ymd_slash, short_name, full_name, dmy_dash = DATE_FORMS
     form = (
-        F.when(F.lower(name).isin(*MONTH_ABBREVIATIONS), F.lit("MMM d yyyy"))
-        .when(name != F.lit(""), F.lit("MMMM d yyyy"))
-        .when((year_first != F.lit("")) & (separator == "-"), F.lit("yyyy-M-d"))
-        .when(year_first != F.lit(""), F.lit("yyyy/M/d"))
-        .when(separator == "/", F.lit("d/M/yyyy"))
-        .otherwise(F.lit("d-M-yyyy"))
+        F.when(F.lower(name).isin(*MONTH_ABBREVIATIONS), F.lit(short_name))
+        .when(name != F.lit(""), F.lit(full_name))
+        .when((year_first != F.lit("")) & (separator == "-"), F.lit(ymd_dash))
+        .when(year_first != F.lit(""), F.lit(ymd_slash))
+        .when(separator == "/", F.lit(dmy_slash))
+        .otherwise(F.lit(dmy_dash))
     )
     return (
         F.when(col.isNull(), F.lit("null"))

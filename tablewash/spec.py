@@ -43,8 +43,6 @@ CLEAN_COLUMNS = (
 
 PARTITION_COLUMN = "status"
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in DATA_COLUMNS])
-
 _CLEAN_TYPES = {"quantity": T.IntegerType(), "unit_price": T.DoubleType(), "order_total": T.DoubleType()}
 
 CLEAN_SCHEMA = T.StructType(
