@@ -90,3 +90,15 @@ def add_audit_columns(
     return df.withColumns(
         {"cleaned_at": F.lit(run_timestamp(run_time)), "pipeline_version": F.lit(version)}
     )
+
+
+def drop_exact_duplicates(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
+    """One row per distinct combination of ``cols`` (default: all columns); nulls compare equal.
+
+    Values are compared exactly, before any cleaning, so rows that differ only
+    in padding or case all stay. A hash aggregate on the columns, partially
+    aggregated in every task before its shuffle; the key is the whole row, so
+    a frequent customer or product does not make a hot partition.
+    """
+    keep = list(cols) if cols is not None else df.columns
+    return df.select(*keep).distinct()

@@ -33,7 +33,7 @@ from tablewash.functions.dates import normalize_date
 from tablewash.functions.numbers import round_half_up, to_double_plain, to_int_truncating
 from tablewash.functions.rules import Rule, first_failing_stage, order_rules
 from tablewash.functions.text import lower_case, null_if_token, strip_spaces, title_case
-from tablewash.operators.normalize import run_timestamp
+from tablewash.operators.normalize import drop_exact_duplicates, run_timestamp
 from tablewash.spec import CLEAN_COLUMNS, DATA_COLUMNS, PIPELINE_VERSION, STAGES
 
 NAME_COLUMNS = ("customer_name", "country")
@@ -141,7 +141,7 @@ def with_rule_flags(df: DataFrame) -> DataFrame:
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Stage 1: one row per distinct combination of the data columns (nulls equal)."""
-    return raw.select(*DATA_COLUMNS).distinct()
+    return drop_exact_duplicates(raw, DATA_COLUMNS)
 
 
 def counted_rows(raw: DataFrame, *extra: Column) -> DataFrame:
