@@ -58,3 +58,38 @@ def test_arrival_detection_and_running_funnel(spark, tmp_path):
     running_quality_funnel(spark, src, fckpt, snap)
     funnel = {r.stage: (r.rows_in, r.rows_dropped) for r in running_quality_funnel(spark, src, fckpt, snap).collect()}
     assert funnel["duplicates"] == (5, 1) and funnel["mandatory"] == (4, 1) and funnel["numeric"][1] == 0
+
+
+def test_refresh_reruns_only_on_new_csv(spark, tmp_path):
+    from tablewash.streaming.clean_on_arrival import clean_on_arrival_refresh
+
+    src = str(tmp_path / "raw" / "orders")
+    dst, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    _write(f"{src}/a.csv", FIRST, 1_700_000_000)
+    _write(f"{src}/late.txt", SECOND[1:], 1_700_000_001)
+    first = clean_on_arrival_refresh(spark, src, dst, ckpt, database=None)
+    assert first is not None and read_partitioned(spark, dst).count() == 3
+    assert clean_on_arrival_refresh(spark, src, dst, ckpt, database=None) is None
+    _write(f"{src}/b.csv", SECOND, 1_700_000_100)
+    again = clean_on_arrival_refresh(spark, src, dst, ckpt, database=None)
+    assert again is not None
+    stored = read_partitioned(spark, dst).drop("cleaned_at")
+    batch = clean_orders(read_raw_csv(spark, src)).drop("cleaned_at")
+    assert sorted(stored.collect()) == sorted(batch.collect())
+
+
+def test_running_revenue_equals_batch_report(spark, tmp_path):
+    from tablewash.operators.reports import revenue_by_status
+    from tablewash.streaming.running import running_revenue_by_status
+
+    src = str(tmp_path / "raw" / "orders")
+    ckpt, snap = str(tmp_path / "ckpt"), str(tmp_path / "snap")
+    _write(f"{src}/a.csv", FIRST, 1_700_000_000)
+    running_revenue_by_status(spark, src, ckpt, snap)
+    _write(f"{src}/b.csv", SECOND, 1_700_000_100)
+    streamed = running_revenue_by_status(spark, src, ckpt, snap)
+    after_restart = running_revenue_by_status(spark, src, ckpt, snap)
+    batch = revenue_by_status(clean_orders(read_raw_csv(spark, src, path_glob="*.csv")))
+    expected = sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in streamed.collect()) == expected
+    assert sorted(tuple(r) for r in after_restart.collect()) == expected
