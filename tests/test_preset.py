@@ -98,3 +98,21 @@ def test_large_duplicate_group_expands_fully(spark):
     counts = {r.stage: r["count"] for r in Q.rejected_rows(raw).groupBy("stage").count().collect()}
     assert counts == {"duplicates": 8999 + 2, "email": 1}
     assert clean_orders(raw).count() == 1
+
+
+def test_write_is_rebalanced_not_single_partition(spark):
+    from tablewash.plans.job import staged_for_write
+
+    clean, _ = staged_for_write(frame(spark, ROWS))
+    plan = clean.hint("rebalance", "status")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan and "Repartition 1" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    raw = frame(spark, ROWS)
+    funnels = [
+        sorted(tuple(r) for r in Q.quality_funnel(raw.repartition(n)).collect()) for n in (1, 3, 7)
+    ]
+    assert funnels[0] == funnels[1] == funnels[2]
+    cleans = [sorted(tuple(r) for r in clean_orders(raw.repartition(n)).drop("cleaned_at").collect()) for n in (1, 5)]
+    assert cleans[0] == cleans[1]
