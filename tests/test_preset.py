@@ -114,5 +114,11 @@ def test_results_do_not_depend_on_partitioning(spark):
         sorted(tuple(r) for r in Q.quality_funnel(raw.repartition(n)).collect()) for n in (1, 3, 7)
     ]
     assert funnels[0] == funnels[1] == funnels[2]
-    cleans = [sorted(tuple(r) for r in clean_orders(raw.repartition(n)).drop("cleaned_at").collect()) for n in (1, 5)]
+    def comparable(row):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in row)
+
+    cleans = [
+        sorted(comparable(r) for r in clean_orders(raw.repartition(n)).drop("cleaned_at").collect())
+        for n in (1, 5)
+    ]
     assert cleans[0] == cleans[1]
