@@ -37,7 +37,9 @@ RAW_COLUMNS = (*DATA_COLUMNS, SOURCE_COLUMN)
 
 
 def raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "raw_orders")
+    """The raw order rows; a small single-split input is spread by the row's data
+    columns, the key every de-duplicating job groups by."""
+    return read_table(spark, base_dir, "raw_orders", keys=DATA_COLUMNS)
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
