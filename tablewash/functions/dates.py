@@ -15,12 +15,14 @@ therefore a single pattern rewrite of every accepted shape into
 step reads the previous one once, so the expression stays small and the
 pattern runs once per value even inside filters, where Spark does not share
 common subexpressions. The strict parse needs the session's time parser
-policy to be ``CORRECTED`` (the default) or ``EXCEPTION``.
+policy to be ``CORRECTED`` (the default) or ``EXCEPTION``; building the
+expression in a session set to ``LEGACY`` raises an error rather than
+silently rejecting every date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Characters that count as whitespace around a date and between the parts of
@@ -62,8 +64,21 @@ _PARSE_PATTERN = "yyyy-[MMMM][MMM][M]-d"
 _FORM_PARTS = "$2$6|$1|$9"
 
 
+def _check_parser_policy() -> None:
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return
+    policy = (session.conf.get("spark.sql.legacy.timeParserPolicy", "CORRECTED") or "").upper()
+    if policy == "LEGACY":
+        raise ValueError(
+            "order dates need spark.sql.legacy.timeParserPolicy CORRECTED or EXCEPTION; "
+            "the LEGACY parser does not support the optional sections of the month pattern"
+        )
+
+
 def to_date_value(col: Column) -> Column:
     """The date that text in an accepted form names, as a ``DateType`` value, else null."""
+    _check_parser_policy()
     return F.try_to_date(F.regexp_replace(col, _SHAPES, _YEAR_MONTH_DAY), _PARSE_PATTERN)
 
 

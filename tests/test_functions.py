@@ -69,3 +69,16 @@ def test_email_pattern(spark):
     got = _map(spark, values, lambda c: matches_whole(c, EMAIL_PATTERN))
     assert got == {"a.b+c@x.co": True, "": False, "a@": False, "a@b": False, "a@b.c": False,
                    "a b@x.com": False, "ä@x.com": False, "a@x.com\n": False}
+
+
+def test_legacy_parser_policy_is_refused(spark):
+    import pytest
+
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        with pytest.raises(ValueError):
+            normalize_date(F.col("d"))
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+    assert _map(spark, ["2024-1-2"], normalize_date) == {"2024-1-2": "2024-01-02"}
