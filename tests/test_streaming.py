@@ -93,3 +93,15 @@ def test_running_revenue_equals_batch_report(spark, tmp_path):
     expected = sorted(tuple(r) for r in batch.collect())
     assert sorted(tuple(r) for r in streamed.collect()) == expected
     assert sorted(tuple(r) for r in after_restart.collect()) == expected
+
+
+def test_processing_time_trigger_keeps_running(spark, tmp_path):
+    src = str(tmp_path / "raw" / "orders")
+    dst, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    _write(f"{src}/a.csv", FIRST, 1_700_000_000)
+    query = clean_on_arrival_incremental(spark, src, dst, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and read_partitioned(spark, dst).count() == 2
+    finally:
+        query.stop()
