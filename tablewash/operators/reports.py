@@ -93,7 +93,12 @@ def saved_report_rows(df: DataFrame, k: int = 10) -> DataFrame:
         "orders",
         F.lit(None).cast("double").alias("revenue"),
     )
-    return total.unionByName(by_status).unionByName(top)
+    order = F.when(F.col("report") == "total_clean_orders", 0).when(F.col("report") == "revenue_by_status", 1).otherwise(2)
+    return (
+        total.unionByName(by_status)
+        .unionByName(top)
+        .orderBy(order, F.desc_nulls_last("revenue"), F.desc("orders"), F.asc_nulls_first("group_value"))
+    )
 
 
 def top_customers(df: DataFrame, k: int = 10, customer: str = "customer_name", total: str = "order_total") -> DataFrame:

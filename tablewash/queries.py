@@ -190,10 +190,11 @@ def normalized_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.normalized_duplicates(clean(spark, base_dir))
 
 
-def saved_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The three standard reports, each also saved as CSV with a header in its own folder."""
+def saved_reports(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The three standard reports, each also saved as CSV with a header in its own
+    folder under ``root`` (a fresh scratch folder by default)."""
     rows = clean(spark, base_dir)
-    root = new_run_dir(spark, "reports")
+    root = root or new_run_dir(spark, "reports")
     reports = {
         "total_clean_orders": R.count_rows(rows),
         "revenue_by_status": R.revenue_by_status(rows),
