@@ -308,7 +308,6 @@ INFER_CLEAN_SCHEMA_SQL = (
     "(12, 'pipeline_version', 'string'), (13, 'status', 'string')) AS t(ordinal_position, column_name, data_type)"
 )
 
-READ_RAW_CSV_SQL = f"SELECT {_DATA} FROM raw_orders"
 def _accepts_all(c: str, test: str) -> str:
     return f"bool_and(CASE WHEN {c} IS NULL THEN true ELSE {test} END)"
 
@@ -326,14 +325,14 @@ def _inferred_type(c: str) -> str:
 
 
 # Discovered types of the raw columns, in header order.
-CRAWL_RAW_ORDERS_SQL = " UNION ALL ".join(
+DISCOVERED_RAW_DEFINITION_SQL = " UNION ALL ".join(
     f"SELECT {i} AS ordinal_position, '{c}' AS column_name, {_inferred_type(c)} AS data_type FROM raw_orders"
     for i, c in enumerate(_DATA.split(", "), start=1)
 )
 SYNC_RAW_SCHEMA_SQL = (
     "WITH s AS (SELECT column_name, lower(data_type) AS old_type FROM catalog_columns "
     "WHERE database_name = 'lake_db' AND table_name = 'raw_orders'), "
-    f"d AS (SELECT column_name, lower(data_type) AS new_type FROM ({CRAWL_RAW_ORDERS_SQL})), "
+    f"d AS (SELECT column_name, lower(data_type) AS new_type FROM ({DISCOVERED_RAW_DEFINITION_SQL})), "
     "j AS (SELECT COALESCE(s.column_name, d.column_name) AS column_name, old_type, new_type FROM s FULL OUTER JOIN d "
     "ON s.column_name = d.column_name) "
     "SELECT column_name, CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END "
@@ -347,11 +346,6 @@ SAVED_REPORTS_SQL = (
     "ORDER BY orders DESC, country COLLATE \"C\" LIMIT 10)"
 )
 
-_CSV_ONLY = "(SELECT * FROM raw_orders WHERE ends_with(source_file, '.csv'))"
-STREAM_REVENUE_BY_STATUS_SQL = REVENUE_BY_STATUS_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
-STREAM_ORDERS_BY_COUNTRY_SQL = ORDERS_BY_COUNTRY_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
-STREAM_QUALITY_FUNNEL_SQL = QUALITY_FUNNEL_SQL.replace("FROM raw_orders", f"FROM {_CSV_ONLY}")
-
 LATE_ORDER_PROFILE_SQL = (
     f"WITH f AS ({_FILES.format(where='')}), "
     f"g AS (SELECT {_DATA}, min(file_no) AS keeper FROM raw_orders JOIN f USING (source_file) GROUP BY ALL), "
