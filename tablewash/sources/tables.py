@@ -17,8 +17,12 @@ def spread_small_input(df: DataFrame, keys: Sequence[str] | None = None) -> Data
     the columns a later aggregate groups by, that aggregate reuses this
     partitioning and needs no exchange of its own.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, *(keys or df.columns))
     return df
 
