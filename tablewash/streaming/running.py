@@ -58,18 +58,19 @@ def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str, sn
 
 
 def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, snapshot: str) -> DataFrame:
-    """The four-stage funnel over all arrived rows, from two running counts:
-    every raw row, and the de-duplicated rows by first failing stage."""
-    raw_counts = arrival_stream(spark, src).groupBy().agg(F.count(F.lit(1)).alias("rows"))
-    raw = _run_complete(raw_counts, f"{checkpoint}/raw", f"{snapshot}/raw")
-    staged = with_normalized(distinct_arrivals(arrival_stream(spark, src))).withColumn("stage", stage_expression())
-    stage_counts = staged.groupBy("stage").agg(F.count(F.lit(1)).alias("rows"))
-    stages = _run_complete(stage_counts, f"{checkpoint}/stages", f"{snapshot}/stages")
-    combined = raw.select(F.lit("raw").alias("kind"), "rows").unionByName(
-        stages.select(F.coalesce("stage", F.lit("clean")).alias("kind"), "rows")
-    )
+    """The four-stage funnel over all arrived rows, from one streaming query.
+
+    Every arriving row counts once as 'raw'; the de-duplicated rows (digest
+    state) count under their first failing stage, or 'clean'. Both branches
+    read the same source, so each micro-batch counts the same files in both.
+    """
+    arrivals = arrival_stream(spark, src)
+    raw = arrivals.select(F.lit("raw").alias("kind"))
+    staged = with_normalized(distinct_arrivals(arrivals)).withColumn("stage", stage_expression())
+    kinds = raw.unionByName(staged.select(F.coalesce("stage", F.lit("clean")).alias("kind")))
+    counts_by_kind = _run_complete(kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")), checkpoint, snapshot)
     rows = F.col("rows")
-    counts = combined.agg(
+    counts = counts_by_kind.agg(
         F.sum(F.when(F.col("kind") == "raw", rows)).alias("raw_rows"),
         F.sum(F.when(F.col("kind") != "raw", rows)).alias("distinct_rows"),
         *[F.coalesce(F.sum(F.when(F.col("kind") == s, rows)), F.lit(0)).alias(s) for s in ("mandatory", "email", "numeric")],
