@@ -99,19 +99,23 @@ def schema_changes(stored: DataFrame, discovered: DataFrame) -> DataFrame:
 
 
 def merged_definition(stored: DataFrame, discovered: DataFrame) -> DataFrame:
-    """The stored definition after a sync: types of kept columns updated, added
-    columns appended in discovered order, removed columns kept in place."""
+    """The stored definition after a sync: the discovered columns in the files'
+    order with their discovered types (so added and retyped columns are written),
+    then the removed columns, kept at the end in their stored order.
+
+    Files that bind columns by position (CSV) then read every present column in
+    place, and a removed column reads as null instead of shifting the others."""
     old = stored.select("column_name", F.col("ordinal_position").alias("old_pos"), F.lower("data_type").alias("old_type"))
     new = discovered.select("column_name", F.col("ordinal_position").alias("new_pos"), F.lower("data_type").alias("new_type"))
     both = old.join(new, "column_name", "full_outer")
     ranked = both.select(
         "column_name",
         F.coalesce("new_type", "old_type").alias("data_type"),
-        F.when(F.col("old_pos").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_added"),
-        F.coalesce("old_pos", "new_pos").alias("_pos"),
+        F.when(F.col("new_pos").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_removed"),
+        F.coalesce("new_pos", "old_pos").alias("_pos"),
     )
     return ranked.select(
-        F.row_number().over(Window.orderBy("_added", "_pos")).cast("int").alias("ordinal_position"),
+        F.row_number().over(Window.orderBy("_removed", "_pos")).cast("int").alias("ordinal_position"),
         "column_name",
         "data_type",
     )

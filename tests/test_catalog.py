@@ -36,7 +36,7 @@ def test_sync_reports_and_merges(spark):
     assert changes == {"order_id": ("retyped", "bigint", "string"), "discount_code": ("removed", "string", None),
                        "notes": ("added", None, "string")}
     merged = [(r.ordinal_position, r.column_name, r.data_type) for r in C.merged_definition(stored, found).orderBy("ordinal_position").collect()]
-    assert merged == [(1, "order_id", "string"), (2, "quantity", "bigint"), (3, "discount_code", "string"), (4, "notes", "string")]
+    assert merged == [(1, "order_id", "string"), (2, "quantity", "bigint"), (3, "notes", "string"), (4, "discount_code", "string")]
 
 
 def test_crawls_register_tables(spark, tmp_path):
@@ -51,7 +51,9 @@ def test_crawls_register_tables(spark, tmp_path):
     crawl = crawl_raw(spark, prefix, stored, "test_lake", location)
     assert crawl.table_name == "test_lake.raw_orders"
     assert {r.column_name: r.data_type for r in crawl.discovered.collect()}["quantity"] == "int"
-    assert spark.table("test_lake.raw_orders").count() == 2
+    registered = spark.table("test_lake.raw_orders")
+    assert registered.count() == 2 and registered.columns[-1] == "discount_code"
+    assert registered.filter(F.col("notes") == "rush").count() == 1
     out = str(tmp_path / "clean")
     run_cleansing_job(spark, prefix, out, database="test_lake")
     assert spark.table("test_lake.clean_orders").filter(F.col("status") == "pending").count() == 1
