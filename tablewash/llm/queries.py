@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import jaccard_join, knn_join, language_id, packing, secrets, sharding, substring_dedup, url_filter
+from tablewash.llm import jaccard_join, knn_join, language_id, packing, secrets, segmentation, sharding, substring_dedup, url_filter, vector_dedup
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
@@ -86,3 +86,14 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 20-word windows that stand earlier in the corpus."""
     left = substring_dedup.remove_repeats(read(spark, tables, "documents").select("doc_id", "text"), rejoin=True)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return vector_dedup.near_vectors(read(spark, tables, "embeddings"))
+
+
+def segmented_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The three best segmentations of every document into pieces: their scores, lengths and digests."""
+    found = segmentation.best_segmentations(read(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "exact")
