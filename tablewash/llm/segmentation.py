@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewash.llm.codes import MOST_WORDS, PIECE, Growing, WordCodes
+from tablewash.llm.codes import PIECE, Growing, WordCodes
 
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+MOST_WORDS = 300_000  # whose segmentations are remembered at once
 LONGEST_UNIT = 200  # characters; longer ones are cut, and no piece reaches over a cut
 
 
@@ -38,6 +39,7 @@ class Pieces:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.numbers):
             raise ValueError("a piece reaches over the start of a word, so words can't be cut one by one")
         self.longest = max(map(len, self.numbers))
+        self.byte_score = min((s for s in self.scores if s > -1e6), default=0.0) - 10  # below any ordinary piece
         self.texts = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else b"" if special(i) else self.model.id_to_piece(i).encode() for i in ids]
 
     def best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -48,7 +50,7 @@ class Pieces:
             here = [(end - size, (i,), self.scores[i]) for size in range(1, min(end, self.longest) + 1) if (i := self.numbers.get(unit[end - size : end])) is not None]
             if not here or here[0][0] != end - 1:
                 ids = tuple(self.bytes[b] for b in unit[end - 1].encode())
-                here.append((end - 1, ids, self.scores[min(self.numbers.values())] + min(self.scores)))
+                here.append((end - 1, ids, self.byte_score * len(ids)))
             arcs.append(here)
             ahead.append(max(ahead[start] + score for start, _, score in here))
         queue, found = [(-ahead[-1], (), len(unit), 0.0)], []

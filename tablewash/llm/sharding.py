@@ -84,7 +84,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", s
     matrix = communication_matrix([n for _, n in counts], shards, seed)
     ends = [(p, [sum(sent[: s + 1]) for s in range(shards)]) for (p, _), sent in zip(counts, matrix)]
     bounds = spark.createDataFrame(ends, f"{own}_part long, {own}_ends array<long>")
-    sent = dealt.join(bounds, part == F.col(f"{own}_part")).withColumn(
+    sent = dealt.join(F.broadcast(bounds), part == F.col(f"{own}_part")).withColumn(
         "shard", F.size(F.filter(f"{own}_ends", lambda end: end <= place))
     )
     # Within a shard: blocks by random key, each put in order by one task, one after the other.

@@ -1,0 +1,8 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizers():
+    return os.environ["TOKENIZER_DIR"]
