@@ -36,6 +36,10 @@ WHITESPACE = (
 # Three-letter English month names, as the short name forms accept them.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+# What follows the first three letters in the full names.
+_MONTH_ENDINGS = ("uary", "ruary", "ch", "il", "", "e", "y", "ust", "tember", "ober", "ember", "ember")
+_MONTH_NAME = "(?i:" + "|".join(f"{a}(?:{b})?" if b else a for a, b in zip(MONTH_ABBREVIATIONS, _MONTH_ENDINGS)) + ")"
+
 # The accepted forms, in priority order, named by their Spark pattern letters.
 DATE_FORMS = ("yyyy-M-d", "d/M/yyyy", "yyyy/M/d", "MMM d yyyy", "MMMM d yyyy", "d-M-yyyy")
 
@@ -48,8 +52,8 @@ _SHAPES = (
     r"^(?:" + WHITESPACE + r"*(?:"
     + _YEAR + r"([-/])([0-9]{1,2})\2([0-9]{1,2})"
     + r"|([0-9]{1,2})([-/])([0-9]{1,2})\6" + _YEAR
-    + r"|([A-Za-z]{3,9})" + WHITESPACE + r"+([0-9]{1,2})" + WHITESPACE + r"+" + _YEAR
-    + r")" + WHITESPACE + r"*|[\s\S]*)$"
+    + r"|(" + _MONTH_NAME + r")" + WHITESPACE + r"+([0-9]{1,2})" + WHITESPACE + r"+" + _YEAR
+    + r")" + WHITESPACE + r"*|[\s\S]*)\z"
 )
 
 # Matched text becomes year-month-day, the month as digits or as its name;

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then digits with an optional fraction, or a fraction alone.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same with an optional exponent.
-FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spelled-out special values, any case, optional sign.
-SPECIAL_FLOAT_TEXT = r"^[+-]?([Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)$"
+SPECIAL_FLOAT_TEXT = r"^[+-]?([Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)\z"
 
 
 def to_int_truncating(col: Column) -> Column:
@@ -39,6 +39,16 @@ def to_double_plain(col: Column) -> Column:
     )
 
 
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles that are amounts of two decimal places, exact whatever the order of addition.
+
+    NaN, infinities and amounts beyond 26 digits are added as doubles; null when every value is.
+    """
+    exact = col.try_cast("decimal(28,2)")
+    rest = F.sum(F.when(exact.isNull(), col))
+    return F.when(rest.isNull(), F.sum(exact).cast("double")).otherwise(rest + F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)))
+
+
 def round_half_up(col: Column, scale: int = 2) -> Column:
     """Round half up to ``scale`` decimal places; NaN and infinities pass through."""
     return F.round(col, scale)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.numbers import round_half_up
+from tablewash.functions.numbers import exact_sum, round_half_up
 
 
 def count_rows(df: DataFrame, name: str = "total_clean_orders") -> DataFrame:
@@ -29,7 +29,7 @@ def revenue_by_status(df: DataFrame, status: str = "status", total: str = "order
         df.groupBy(status)
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            round_half_up(F.sum(total), 2).alias("revenue"),
+            round_half_up(exact_sum(F.col(total)), 2).alias("revenue"),
         )
         .orderBy(F.desc("revenue"), F.desc("orders"), F.asc_nulls_first(status))
     )
@@ -109,7 +109,7 @@ def top_customers(df: DataFrame, k: int = 10, customer: str = "customer_name", t
     more than ``k + 1`` rows beyond the aggregation itself.
     """
     per_customer = df.groupBy(customer).agg(
-        F.count(F.lit(1)).alias("orders"), round_half_up(F.sum(total), 2).alias("revenue")
+        F.count(F.lit(1)).alias("orders"), round_half_up(exact_sum(F.col(total)), 2).alias("revenue")
     )
     top = per_customer.orderBy(F.desc("orders"), F.asc(customer)).limit(k).withColumn("_total", F.lit(None).cast("bigint"))
     overall = df.agg(F.count(F.lit(1)).alias("_total")).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.sources import catalog as C
 from tablewash.sources.raw import read_raw_csv
+from tablewash.workspace import shared_root
 
 
 @dataclass
@@ -40,7 +41,8 @@ def crawl_raw(
 ) -> RawCrawl:
     """Crawl the CSV files under ``raw_prefix`` against the ``stored`` definition
     (ordinal_position, column_name, data_type) and register the result."""
-    discovered = C.infer_column_types(read_raw_csv(spark, raw_prefix))
+    shared_root(spark)
+    discovered = C.infer_column_types(read_raw_csv(spark, raw_prefix)).checkpoint()  # one scan for all that follows
     definition = C.merged_definition(stored, discovered)
     columns = [(r.column_name, r.data_type) for r in definition.orderBy("ordinal_position").collect()]
     C.ensure_database(spark, database, database_location)

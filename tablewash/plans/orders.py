@@ -2,7 +2,7 @@
 
 Stages, in the order that defines the result:
 
-1. rows equal in all ten data columns collapse to one (before any cleaning, so
+1. rows equal in all data columns (the ten usual ones and any others) collapse to one (before any cleaning, so
    rows that differ only in padding or case both survive);
 2. every value loses surrounding spaces, then the text ``NULL`` (any case)
    becomes null;
@@ -34,7 +34,7 @@ from tablewash.functions.numbers import round_half_up, to_double_plain, to_int_t
 from tablewash.functions.rules import Rule, first_failing_stage, order_rules
 from tablewash.functions.text import lower_case, null_if_token, strip_spaces, title_case
 from tablewash.operators.normalize import drop_exact_duplicates, run_timestamp
-from tablewash.spec import CLEAN_COLUMNS, DATA_COLUMNS, PIPELINE_VERSION, STAGES
+from tablewash.spec import CLEAN_COLUMNS, DATA_COLUMNS, PIPELINE_VERSION, STAGES, data_columns
 
 NAME_COLUMNS = ("customer_name", "country")
 CODE_COLUMNS = ("email", "status")
@@ -113,11 +113,11 @@ _TMP = "_norm_"
 
 def with_normalized(df: DataFrame, typed: bool = True) -> DataFrame:
     """Add the normalised value of every data column as ``_norm_<column>``."""
-    return normalize_orders(df, DATA_COLUMNS, typed, prefix=_TMP)
+    return normalize_orders(df, data_columns(df.columns), typed, prefix=_TMP)
 
 
 def drop_normalized(df: DataFrame) -> DataFrame:
-    return df.drop(*[_TMP + c for c in DATA_COLUMNS])
+    return df.drop(*[c for c in df.columns if c.startswith(_TMP)])
 
 
 def stage_expression() -> Column:
@@ -146,7 +146,7 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 
 def counted_rows(raw: DataFrame, *extra: Column) -> DataFrame:
     """Stage 1 keeping the group size as ``copies`` (plus any ``extra`` aggregates)."""
-    return raw.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), *extra)
+    return raw.groupBy(*data_columns(raw.columns)).agg(F.count(F.lit(1)).alias("copies"), *extra)
 
 
 def finish(
@@ -155,14 +155,16 @@ def finish(
     version: str = PIPELINE_VERSION,
     cleaned_at: Column | None = None,
 ) -> DataFrame:
-    """Stage 8 on normalised, validated rows; the result has the clean table's columns.
+    """Stage 8 on normalised, validated rows; the result has the clean table's columns,
+    and after ``notes`` any others that the rows have. Missing notes are null.
 
     ``cleaned_at`` defaults to the run time read once on the driver; a stream
     passes its batch time instead.
     """
     stamp = cleaned_at if cleaned_at is not None else F.lit(run_timestamp(run_time))
     return df.select(
-        *[F.col(c) for c in CLEAN_COLUMNS[:9]],
+        *[F.col(c) if c in df.columns or c != "notes" else F.lit(None).cast("string").alias(c) for c in CLEAN_COLUMNS[:9]],
+        *[c for c in data_columns(df.columns) if c not in CLEAN_COLUMNS],
         round_half_up(F.col(QUANTITY_COLUMN) * F.col(PRICE_COLUMN), 2).alias("order_total"),
         stamp.alias("cleaned_at"),
         F.lit(version).alias("pipeline_version"),
@@ -188,7 +190,8 @@ def clean_rows(groups: DataFrame) -> DataFrame:
     run once per distinct row in the parallel stage after the shuffle rather
     than once per raw row in the scan.
     """
-    normalized = normalize_orders(groups.select(*DATA_COLUMNS, "copies"))
+    columns = data_columns(groups.columns)
+    normalized = normalize_orders(groups.select(*columns, "copies"), columns)
     kept = F.coalesce(F.when(F.col("copies") > 0, passes_rules()), F.lit(False))
     return normalized.filter(kept).drop("copies")
 

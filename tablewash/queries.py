@@ -37,17 +37,16 @@ RAW_COLUMNS = (*DATA_COLUMNS, SOURCE_COLUMN)
 
 
 def raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw order rows; a small single-split input is spread by the row's data
-    columns, the key every de-duplicating job groups by."""
-    return read_table(spark, base_dir, "raw_orders", keys=DATA_COLUMNS)
+    """The raw order rows."""
+    return read_table(spark, base_dir, "raw_orders")
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "upload_events", spread=False)
+    return read_table(spark, base_dir, "upload_events")
 
 
 def stored_columns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "catalog_columns", spread=False)
+    return read_table(spark, base_dir, "catalog_columns")
 
 
 def clean(spark: SparkSession, base_dir: str, run_time: datetime | None = None) -> DataFrame:
@@ -193,7 +192,8 @@ def normalized_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def saved_reports(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The three standard reports, each also saved as CSV with a header in its own
     folder under ``root`` (a fresh scratch folder by default)."""
-    rows = clean(spark, base_dir)
+    out, _ = _written(spark, base_dir, "clean_orders")  # cleaned once, read by every report
+    rows = read_partitioned(spark, out)
     root = root or new_run_dir(spark, "reports")
     reports = {
         "total_clean_orders": R.count_rows(rows),
@@ -324,7 +324,7 @@ def crawl_clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def infer_clean_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns and types of the written clean output."""
     out, _ = _written(spark, base_dir, "clean_orders")
-    return C.infer_schema(spark, out, "parquet")
+    return C.infer_schema(spark, out, "parquet", partitions=("status",))
 
 
 def partition_inventory(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 # Candidate types of a discovered text column, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "boolean", "string")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
-_BOOLEAN_TEXT = r"^(?i)(true|false)$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity)\z"
+_BOOLEAN_TEXT = r"^(?i)(true|false)\z"
 
 DEFINITION_SCHEMA = "ordinal_position int, column_name string, data_type string"
 
@@ -66,17 +66,19 @@ def schema_definition(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, DEFINITION_SCHEMA)
 
 
-def infer_schema(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
+def infer_schema(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None, partitions: Sequence[str] = ()) -> DataFrame:
     """Columns and types of the files at ``path`` as Spark reads them.
 
     For CSV the types come from :func:`infer_column_types` over the text; for
-    self-describing formats from the file schema.
+    self-describing formats from the file schema. Partition columns named in
+    ``partitions`` are text whatever their values look like.
     """
     reader = spark.read.options(**(options or {}))
     if fmt == "csv":
         df = reader.options(header="true", inferSchema="false", recursiveFileLookup="true").csv(path)
         return infer_column_types(df)
-    return schema_definition(spark, reader.format(fmt).load(path).schema)
+    found = reader.format(fmt).load(path).schema
+    return schema_definition(spark, T.StructType([T.StructField(f.name, T.StringType()) if f.name in partitions else f for f in found]))
 
 
 def schema_changes(stored: DataFrame, discovered: DataFrame) -> DataFrame:
@@ -213,8 +215,9 @@ def run_sql(spark: SparkSession, sql: str, database: str, output: str | None = N
     spark.catalog.setCurrentDatabase(database)
     try:
         result = spark.sql(sql)
-        if output is not None:
+        if output is not None:  # the statement runs once; the caller reads what was saved
             result.write.mode("overwrite").option("header", "true").csv(output)
+            result = spark.read.schema(result.schema).option("header", "true").csv(output)
     finally:
         spark.catalog.setCurrentDatabase(previous)
     return result

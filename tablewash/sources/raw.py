@@ -7,9 +7,13 @@ field reads as null, while a field of spaces stays as it is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewash.spec import DATA_COLUMNS
@@ -37,6 +41,24 @@ def text_schema(columns: Sequence[str] = DATA_COLUMNS) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+def _files_by_header(spark: SparkSession, path: str, path_glob: str | None) -> list[list[str]]:
+    """The files under ``path`` by their first line, as paths to read; one empty list if all have the same."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    lines = (reader.option("pathGlobFilter", path_glob) if path_glob else reader).text(path)
+    starts = lines.where("_metadata.file_block_start = 0").select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    first = starts.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    first = first.persist()
+    try:
+        if first.select("header").distinct().count() < 2:
+            return [[]]
+        found: dict[str, list[str]] = {}
+        for row in first.orderBy("file").collect():
+            found.setdefault(row.header, []).append(re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(row.file)))
+        return list(found.values())
+    finally:
+        first.unpersist()
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -46,9 +68,17 @@ def read_raw_csv(
 ) -> DataFrame:
     """All files under ``path`` as text columns named by the header row.
 
-    With ``columns`` the header is still skipped, but the names (and their
-    number) are fixed up front, which keeps every file to one layout.
+    Files may differ in their columns and in the columns' order: those with
+    equal headers are read together, and a column that a file lacks is null in
+    its rows. Finding the headers takes a pass over the text; only one path per
+    file reaches the driver, and only where headers differ. With ``columns``
+    the header is skipped unread, and every file has to have that layout.
     """
+    if columns is None:
+        groups = _files_by_header(spark, path, path_glob)
+        if len(groups) > 1:
+            parts = [spark.read.options(**{**CSV_READ_OPTIONS, **(options or {})}).csv(files) for files in groups]
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     reader = spark.read.options(**{**CSV_READ_OPTIONS, **(options or {})})
     if columns is not None:
         reader = reader.schema(text_schema(columns))

@@ -2,34 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread_small_input(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster when its scan yields fewer splits than cores.
-
-    A large input already has many splits and is returned as it is; only a
-    scan of a few unsplittable files (which would leave most cores idle) pays
-    for the extra exchange. Rows are hash-partitioned by ``keys`` (default:
-    every column), which is deterministic on a task retry; when ``keys`` are
-    the columns a later aggregate groups by, that aggregate reuses this
-    partitioning and needs no exchange of its own.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) read as they are
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism, *(keys or df.columns))
-    return df
-
-
-def read_table(
-    spark: SparkSession, base_dir: str, name: str, spread: bool = True, keys: Sequence[str] | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``base_dir`` (``<base_dir>/<name>.parquet``)."""
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread_small_input(df, keys) if spread else df
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

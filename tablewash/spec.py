@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 # The ten data columns of a raw order file, in header order.
@@ -43,6 +45,14 @@ CLEAN_COLUMNS = (
 
 PARTITION_COLUMN = "status"
 
+# Columns that the steps add to raw rows; everything else in a raw table is data.
+_ADDED = (SOURCE_COLUMN, "copies", "keeper", "stage")
+
+
+def data_columns(columns: Iterable[str]) -> list[str]:
+    """The data columns of a raw table: the ten usual ones as far as present, and any others."""
+    return [c for c in columns if c not in _ADDED and not c.startswith("_norm_")]
+
 _CLEAN_TYPES = {"quantity": T.IntegerType(), "unit_price": T.DoubleType(), "order_total": T.DoubleType()}
 
 CLEAN_SCHEMA = T.StructType(

@@ -1,19 +1,15 @@
 """Running aggregates over the stream of cleaned arrivals.
 
 Each is a streaming aggregation whose totals live in the query's checkpointed
-state, so a restart neither loses nor double-counts a file. The complete
-result after each run is also saved as a Parquet snapshot next to the
-checkpoint, which is what a reader sees (a run that finds no new file leaves
-the last snapshot in place). Grouping keys are few (statuses, countries,
-stages), so the result table is small whatever the input size.
+state, so a restart neither loses nor double-counts a file. The result is read
+from that state after each run; nothing else keeps the totals.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewash.functions.numbers import round_half_up
 from tablewash.operators.quality import funnel_rows
@@ -21,43 +17,41 @@ from tablewash.plans.orders import stage_expression, with_normalized
 from tablewash.streaming.clean_on_arrival import arrival_stream, clean_arrivals, distinct_arrivals
 
 
-def _run_complete(aggregated: DataFrame, checkpoint: str, snapshot: str) -> DataFrame:
-    spark = aggregated.sparkSession
-    name = f"running_{uuid.uuid4().hex[:12]}"
+def _run_complete(aggregated: DataFrame, checkpoint: str, *columns: str) -> DataFrame:
+    """Catch up with the arrivals; then the state's keys and totals, named ``columns``."""
     query = (
-        aggregated.writeStream.format("memory")
-        .queryName(name)
-        .outputMode("complete")
+        aggregated.writeStream.format("noop")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    latest = spark.table(name)
-    if query.lastProgress is not None and any(p.numInputRows > 0 for p in query.recentProgress):
-        latest.write.mode("overwrite").parquet(snapshot)
-    spark.catalog.dropTempView(name)
-    return spark.read.parquet(snapshot)
+    state = aggregated.sparkSession.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    # Two sums have the same name in the state, so the totals get names by their place.
+    places = T.StructType([T.StructField(f"total{i}", f.dataType) for i, f in enumerate(state.schema["value"].dataType)])
+    return state.withColumn("value", F.col("value").cast(places)).select("key.*", "value.*").toDF(*columns)
 
 
-def running_revenue_by_status(spark: SparkSession, src: str, checkpoint: str, snapshot: str) -> DataFrame:
+def running_revenue_by_status(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """Orders and unrounded revenue per status, kept in state; rounded only when read."""
     clean = clean_arrivals(distinct_arrivals(arrival_stream(spark, src)))
-    totals = clean.groupBy("status").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue_sum")
-    )
-    result = _run_complete(totals, checkpoint, snapshot)
-    return result.select("status", "orders", round_half_up(F.col("revenue_sum"), 2).alias("revenue"))
+    # Amounts add up exactly as decimals; those that aren't decimals (NaN, infinite, huge) as doubles.
+    exact = F.col("order_total").try_cast("decimal(28,2)")
+    rest = F.when(exact.isNull(), F.col("order_total"))
+    totals = clean.groupBy("status").agg(F.count(F.lit(1)), F.sum(F.coalesce(exact, F.lit(0).cast("decimal(28,2)"))), F.sum(F.coalesce(rest, F.lit(0.0))))
+    result = _run_complete(totals, checkpoint, "status", "orders", "exact", "exact_empty", "rest")
+    return result.select("status", "orders", round_half_up(F.col("exact").cast("double") + F.col("rest"), 2).alias("revenue"))
 
 
-def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str, snapshot: str) -> DataFrame:
+def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """Clean orders per country, kept in state."""
     clean = clean_arrivals(distinct_arrivals(arrival_stream(spark, src)))
     counts = clean.groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
-    return _run_complete(counts, checkpoint, snapshot)
+    return _run_complete(counts, checkpoint, "country", "orders")
 
 
-def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, snapshot: str) -> DataFrame:
+def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """The four-stage funnel over all arrived rows, from one streaming query.
 
     Every arriving row counts once as 'raw'; the de-duplicated rows (digest
@@ -68,7 +62,7 @@ def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, snaps
     raw = arrivals.select(F.lit("raw").alias("kind"))
     staged = with_normalized(distinct_arrivals(arrivals)).withColumn("stage", stage_expression())
     kinds = raw.unionByName(staged.select(F.coalesce("stage", F.lit("clean")).alias("kind")))
-    counts_by_kind = _run_complete(kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")), checkpoint, snapshot)
+    counts_by_kind = _run_complete(kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")), checkpoint, "kind", "rows")
     rows = F.col("rows")
     counts = counts_by_kind.agg(
         F.sum(F.when(F.col("kind") == "raw", rows)).alias("raw_rows"),

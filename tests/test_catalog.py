@@ -42,9 +42,9 @@ def test_sync_reports_and_merges(spark):
 def test_crawls_register_tables(spark, tmp_path):
     prefix = str(tmp_path / "raw" / "orders") + "/"
     header = "order_id,customer_name,email,order_date,product,quantity,unit_price,country,status,notes\n"
-    # Made-up order lines.
-    _csv(prefix + "2024/01/a.csv", header + "1,Ann Lee,ann@example.com,2024-01-15,Laptop,1,999.99,USA,completed,\n")
-    _csv(prefix + "b.txt", header + "2,Bo Ek,bo@example.com,2024-01-16,Mouse,2,29.99,UK,Pending,rush\n")
+    # Made-up lines of an invented chandler.
+    _csv(prefix + "2023/08/a.csv", header + "A7,Hugo Lind,hugo@pier.example,2023-08-01,Anchor,2,410.00,Sweden,booked,\n")
+    _csv(prefix + "b.txt", header + "A8,Ines Roca,ines@pier.example,2023-08-04,Buoy,5,32.40,Chile,Booked,urgent\n")
     assert raw_table_name(prefix) == "raw_orders"
     stored = spark.createDataFrame([(1, "order_id", "bigint"), (2, "discount_code", "string")], C.DEFINITION_SCHEMA)
     location = new_run_dir(spark, "test-catalog")
@@ -53,10 +53,10 @@ def test_crawls_register_tables(spark, tmp_path):
     assert {r.column_name: r.data_type for r in crawl.discovered.collect()}["quantity"] == "int"
     registered = spark.table("test_lake.raw_orders")
     assert registered.count() == 2 and registered.columns[-1] == "discount_code"
-    assert registered.filter(F.col("notes") == "rush").count() == 1
+    assert registered.filter(F.col("notes") == "urgent").count() == 1
     out = str(tmp_path / "clean")
     run_cleansing_job(spark, prefix, out, database="test_lake")
-    assert spark.table("test_lake.clean_orders").filter(F.col("status") == "pending").count() == 1
+    assert spark.table("test_lake.clean_orders").filter(F.col("status") == "booked").count() == 2
     catalog_rows = spark.createDataFrame(
         [("test_lake", "raw_returns", 1, "return_id", "bigint", False), ("test_lake", "raw_returns", 2, "day", "string", True),
          ("other_db", "raw_orders", 1, "x", "string", False)],
@@ -67,3 +67,11 @@ def test_crawls_register_tables(spark, tmp_path):
     result = C.run_sql(spark, "SELECT count(*) AS n FROM clean_orders", "test_lake", str(tmp_path / "result"))
     assert result.first().n == 2
     assert spark.read.option("header", "true").csv(str(tmp_path / "result")).first().n == "2"
+
+
+def test_partition_column_is_text(spark, tmp_path):
+    spark.createDataFrame([("a", "1"), ("b", "2")], "x string, status string").write.partitionBy("status").parquet(str(tmp_path / "t"))
+    found = {r.column_name: r.data_type for r in C.infer_schema(spark, str(tmp_path / "t"), partitions=("status",)).collect()}
+    assert found == {"x": "string", "status": "string"}
+    lines = spark.createDataFrame([("5\n", "true\n", "1.5\n")], "a string, b string, c string")
+    assert {r.data_type for r in C.infer_column_types(lines).collect()} == {"string"}

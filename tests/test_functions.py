@@ -24,7 +24,7 @@ def test_dates_accepted(spark):
 
 def test_dates_rejected(spark):
     values = ["03/25/2021", "2021-02-30", "05/03/21", "Sept 5 2021", "2021-03-05 10:00", "0000-01-01", "", "NULL",
-              "2021-03/05", "2023-02-29"]
+              "2021-03/05", "2023-02-29", "MayMay 5 2024", "MarchMar 5 2024", "Marc 5 2024"]
     got = _map(spark, values + [None], normalize_date)
     assert all(got[v] is None for v in values) and got[None] is None
 
@@ -82,3 +82,8 @@ def test_legacy_parser_policy_is_refused(spark):
     finally:
         spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
     assert _map(spark, ["2024-1-2"], normalize_date) == {"2024-1-2": "2024-01-02"}
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    assert _map(spark, ["5\n", "5"], to_int_truncating) == {"5\n": None, "5": 5}
+    assert _map(spark, ["5\n", "NaN\n", "5"], to_double_plain) == {"5\n": None, "NaN\n": None, "5": 5.0}

@@ -12,41 +12,40 @@ from tablewash.plans.orders import clean_orders
 from tablewash.sources.partitioned import partition_inventory, read_partition, read_partitioned, write_partitioned
 from tablewash.workspace import new_run_dir
 
-# Made-up order rows, one defect each (names and addresses are invented).
+# Made-up orders of an invented shop: two that only differ in padding, an exact copy, and one of each defect.
+_OWEN = ("owen@quay.example", "09-06-2023", "Rope, 10 m", "3.9", "12.00", "canada", "  ", None, "n.csv")
 ROWS = [
-    ("1", "Ann Lee", "ann@example.com", "2024-01-15", "Laptop", "1", "999.99", "USA", "completed", None, "a.csv"),
-    ("1", "Ann Lee", "ann@example.com", "2024-01-15", "Laptop", "1", "999.99", "USA", "completed", None, "b.csv"),
-    ("2", " bob ray", "BOB@EXAMPLE.COM", "15/01/2024", "Mouse", "2", "29.99", "usa", "COMPLETED", None, "a.csv"),
-    ("2", "bob ray", "BOB@EXAMPLE.COM", "15/01/2024", "Mouse", "2", "29.99", "usa", "COMPLETED", None, "a.csv"),
-    ("3", None, "c@example.com", "2024-01-16", "Monitor", "1", "349.99", "UK", "completed", None, "a.csv"),
-    ("4", "Dee Fox", "dee@", "2024-01-20", "Mouse", "3", "29.99", "USA", "completed", None, "a.csv"),
-    ("5", "Eve Ng", None, "Jan 21 2024", "Keyboard", "2", "79.99", "Spain", "pending", None, "a.csv"),
-    ("6", "Flo Hu", "null", "2024/01/23", " Null ", "1", "9.99", "Spain", "pending", None, "b.csv"),
-    ("7", "Gus Ek", "g@example.com", "2024-01-26", "Mouse", "999999", "29.99", "USA", "completed", None, "b.csv"),
-    ("8", "Hal Oz", "h@example.com", "2024-01-26", "Mouse", "2.7", "NaN", "USA", "", None, "b.csv"),
-    ("9", "Ida Po", "i@example.com", "2024-01-27", "Lamp", "1", "0", "USA", "shipped", None, "b.csv"),
+    ("K-11", "mira solberg", "mira@fjord.example", "7/11/2022", "Wool blanket", "4", "38.50", "norway", "Shipped", None, "n.csv"),
+    ("K-11", "mira solberg", "mira@fjord.example", "7/11/2022", "Wool blanket", "4", "38.50", "norway", "Shipped", None, "m.csv"),
+    ("K-12", "Tomas Vrba", "", "2022-11-08", "Kettle", "1", "61.25", "Czechia", "new", "gift", "n.csv"),
+    ("K-13", "Lio Adeyemi", None, "2022/11/09", "Seed tray", "0", "2.10", "Ghana", "new", None, "m.csv"),
+    ("K-14", " Null", "lio@farm.example", "2022-11-09", "Seed tray", "6", "2.10", "Ghana", "new", None, "m.csv"),
+    ("K-15", "Pia Brandt", "PIA@ATELIER.EXAMPLE", "March 3 2023", "Easel", "12", "Infinity", "austria", " On Hold ", None, "m.csv"),
+    ("K-16", "Pia Brandt", "pia@atelier.example", "31/04/2023", "Easel", "1", "75", "Austria", "new", None, "m.csv"),
+    ("K-17", "Owen Tse", *_OWEN),
+    ("K-17", " Owen Tse", *_OWEN),
 ]
 
 
 def test_funnel_and_clean_rows(spark):
     raw = frame(spark, ROWS)
     funnel = {r.stage: (r.rows_in, r.rows_dropped, r.rows_out) for r in Q.quality_funnel(raw).collect()}
-    assert funnel == {"duplicates": (11, 1, 10), "mandatory": (10, 2, 8), "email": (8, 1, 7), "numeric": (7, 2, 5)}
+    assert funnel == {"duplicates": (9, 1, 8), "mandatory": (8, 2, 6), "email": (6, 1, 5), "numeric": (5, 1, 4)}
     rows = clean_orders(raw).collect()
-    assert sorted(r.order_id for r in rows) == ["1", "2", "2", "5", "8"]
+    assert sorted(r.order_id for r in rows) == ["K-11", "K-15", "K-17", "K-17"]
     clean = {r.order_id: r for r in rows}
-    assert clean["2"].customer_name == "Bob Ray" and clean["2"].country == "Usa" and clean["2"].status == "completed"
-    assert clean["5"].email is None and clean["5"].order_date == "2024-01-21"
-    assert clean["8"].quantity == 2 and clean["8"].status is None
-    assert R.count_rows(clean_orders(raw)).first()[0] == 5
+    assert (clean["K-11"].customer_name, clean["K-11"].order_date, clean["K-11"].order_total) == ("Mira Solberg", "2022-11-07", 154.0)
+    assert (clean["K-15"].email, clean["K-15"].order_date, clean["K-15"].status) == ("pia@atelier.example", "2023-03-03", "on hold")
+    assert (clean["K-17"].quantity, clean["K-17"].order_total, clean["K-17"].status) == (3, 36.0, None)
+    assert R.count_rows(clean_orders(raw)).first()[0] == 4
     summary = Q.run_summary(raw).first()
-    assert (summary.raw_rows, summary.clean_rows, summary.removed_rows) == (11, 5, 6)
+    assert (summary.raw_rows, summary.clean_rows, summary.removed_rows) == (9, 4, 5)
     rejected = Q.rejected_rows(raw).groupBy("stage").count().collect()
-    assert {r.stage: r["count"] for r in rejected} == {"duplicates": 1, "mandatory": 2, "email": 1, "numeric": 2}
+    assert {r.stage: r["count"] for r in rejected} == {"duplicates": 1, "mandatory": 2, "email": 1, "numeric": 1}
 
 
 def test_every_row_rejected(spark, tmp_path):
-    raw = frame(spark, [r for r in ROWS if r[0] in ("3", "4", "7")])
+    raw = frame(spark, [r for r in ROWS if r[0] in ("K-12", "K-13", "K-14")])
     summary = Q.run_summary(raw).first()
     assert (summary.raw_rows, summary.clean_rows, summary.removed_rows) == (3, 0, 3)
     out = str(tmp_path / "clean")
@@ -60,22 +59,22 @@ def test_rewrite_removes_partitions_and_reads_null_status(spark, tmp_path):
     out = str(tmp_path / "clean")
     rows = clean_orders(raw)
     write_partitioned(rows, out)
-    write_partitioned(rows.filter(F.col("status") != "pending"), out)
+    write_partitioned(rows.filter(F.col("status") != "on hold"), out)
     back = read_partitioned(spark, out)
     assert back.columns[-1] == "status"
-    assert {r.status for r in back.select("status").distinct().collect()} == {"completed"}
+    assert {r.status for r in back.select("status").distinct().collect()} == {"shipped"}
     write_partitioned(rows, out)
-    assert read_partitioned(spark, out).filter(F.col("status").isNull()).count() == 1
+    assert read_partitioned(spark, out).filter(F.col("status").isNull()).count() == 2
     inventory = {r.status: r.row_count for r in partition_inventory(spark, out).collect()}
-    assert inventory == {"completed": 3, "pending": 1, None: 1}
+    assert inventory == {"shipped": 1, "on hold": 1, None: 2}
 
 
 def test_partition_pruning_and_no_python(spark, tmp_path):
     raw = frame(spark, ROWS)
     out = str(tmp_path / "clean")
     write_partitioned(clean_orders(raw), out)
-    plan = read_partition(spark, out, "pending")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(status" in plan and "pending" in plan
+    plan = read_partition(spark, out, "on hold")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status" in plan and "on hold" in plan
     job_plan = clean_orders(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in job_plan and "ArrowEval" not in job_plan
 
@@ -85,7 +84,7 @@ def test_job_registers_table(spark):
     out = new_run_dir(spark, "test-clean")
     result = run_cleansing_job(spark, raw, out, database="lake_db", database_location=new_run_dir(spark, "test-db"))
     assert result.table_name == "lake_db.clean_orders"
-    assert spark.table("lake_db.clean_orders").count() == 5
+    assert spark.table("lake_db.clean_orders").count() == 4
     assert result.counts["duplicates"] == 1 and "order_id" in result.preview
     assert os.path.basename(out)
 
@@ -122,3 +121,24 @@ def test_results_do_not_depend_on_partitioning(spark):
         for n in (1, 5)
     ]
     assert cleans[0] == cleans[1]
+
+
+def test_row_wise_steps_and_deduplication_plans(spark, tmp_path):
+    from tablewash.operators.normalize import trim_strings
+    from tablewash.plans.orders import counted_rows
+
+    frame(spark, ROWS).coalesce(1).write.parquet(str(tmp_path / "one"))
+    raw = spark.read.parquet(str(tmp_path / "one"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(trim_strings(raw))
+    above, below = plan(counted_rows(raw)).split("Exchange", 1)
+    assert "partial_count" in below
+
+
+def test_revenue_is_exact(spark):
+    # Made-up amounts whose sum as doubles is off by a cent or more.
+    rows = spark.range(3_000_000).select(F.lit("x").alias("status"), F.lit(90_000_000_000.07).alias("order_total"))
+    assert R.revenue_by_status(rows).first().revenue == 270_000_000_000_210_000.0
+    odd = spark.createDataFrame([("a", 1.5), ("a", float("inf")), ("b", 1e30), ("b", 2.0), ("c", float("nan")), ("d", 0.1), ("d", 0.2)], "status string, order_total double")
+    found = {r.status: r.revenue for r in R.revenue_by_status(odd).collect()}
+    assert found["a"] == float("inf") and found["b"] == 1e30 and found["c"] != found["c"] and found["d"] == 0.3
