@@ -18,7 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.llm.graph import components
@@ -162,6 +162,12 @@ def _batch(columns: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns.values(), kinds)], list(columns))
 
 
+def may_be_similar(n_x: str, s_x: str, n_y: str, s_y: str, threshold: float) -> Column:
+    """Whether two sets of ``n`` tokens are similar enough if they have in common all that either shares with any document."""
+    most = F.least(s_x, s_y)
+    return most >= threshold * (F.col(n_x) + F.col(n_y) - most) - 1e-9
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of the distinct pairs (x, y) that share a token in both prefixes and are similar enough."""
     side = lambda name: sets.select(*[F.col(c).alias(c if c == name else f"{c}_{name}") for c in ("n", "shared", "b")], F.col("id").alias(name))
@@ -185,18 +191,21 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, id
     table = prefix_table(docs, threshold, words)
     equal = table.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
     sets = table.where("a is not null").join(equal, ["n", "d1", "d2"]).where("id = first").select("id", "n", "shared", "a", "b").checkpoint()
-    tokens = sets.select("id", F.explode("a").alias("token"))
-    hubs = tokens.groupBy("token").agg(F.count("*").alias("n"), *[F.min_by("id", F.xxhash64("id", "token", F.lit(i))).alias(f"h{i}") for i in range(HUBS)]).where("n > 1")
+    tokens = sets.select("id", "n", F.size("shared").alias("s"), F.explode("a").alias("token"))
+    # The first hub has the fewest tokens of its own, so it is the likeliest to be near all others.
+    ranks = [F.struct((F.col("s") / F.col("n")) * -1, "id"), *[F.struct(F.xxhash64("id", "token", F.lit(i)), "id") for i in range(1, HUBS)]]
+    hubs = tokens.groupBy("token").agg(F.count("*").alias("docs"), F.array(*[F.min_by(F.struct("id", "n", "s"), rank) for rank in ranks]).alias("hubs")).where("docs > 1")
     pair = lambda a, b: (F.least(a, b).alias("x"), F.greatest(a, b).alias("y"))
-    with_hubs = tokens.join(hubs, "token").select("id", F.explode(F.array(*[f"h{i}" for i in range(HUBS)])).alias("hub"))
-    tested = with_hubs.where("id != hub").select(*pair("id", "hub")).distinct().checkpoint()
+    with_hubs = tokens.join(hubs, "token").select("id", "n", "s", F.explode("hubs").alias("hub"))
+    near = with_hubs.where((F.col("id") != F.col("hub.id")) & may_be_similar("n", "s", "hub.n", "hub.s", threshold))
+    tested = near.select(*pair("id", "hub.id")).distinct().checkpoint()
     links = similar_pairs(tested, sets, threshold).checkpoint()
     groups = components(links)
-    placed = tokens.join(groups, tokens.id == groups.node, "left").select("token", "id", F.coalesce("component", "id").alias("group"))
+    placed = tokens.join(groups, tokens.id == groups.node, "left").select("token", "id", "n", "s", F.coalesce("component", "id").alias("group"))
     apart = placed.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2").select("token")
     placed = placed.join(apart, "token").checkpoint()
-    other = placed.select("token", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    rest = placed.join(other, "token").where("group < other_group").select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
+    other = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("s").alias("other_s"), F.col("group").alias("other_group"))
+    rest = placed.join(other, "token").where((F.col("group") < F.col("other_group")) & may_be_similar("n", "s", "other_n", "other_s", threshold)).select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
     groups = components(links.union(similar_pairs(rest, sets, threshold)))
     firsts = table.join(equal, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     return firsts.join(groups, firsts["first"] == groups.node, "left").select(
