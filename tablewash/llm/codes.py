@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-MOST_WORDS = 400_000  # remembered at once; beyond it the memory starts afresh
+MOST_WORDS = 800_000  # remembered at once; beyond it the memory starts afresh
 PIECE = 1 << 20  # characters or bytes of one text split into words at once
 
 

@@ -27,8 +27,8 @@ from tablewash.workspace import new_run_dir
 class TokenIds:
     """Token ids of texts, with the ids of recent words kept.
 
-    It suits tokenizers that drop white space and never join what it separates: such a
-    text's ids are those of its words in turn.
+    It suits tokenizers that ignore case, drop white space and never join what it separates:
+    such a text's ids are those of its words in turn.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -36,6 +36,7 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.marks = {m.encode(): self.tokenizer.encode(m, add_special_tokens=False).ids for m in ",.!"}
         self.clear()
 
     def clear(self) -> None:
@@ -43,8 +44,18 @@ class TokenIds:
         self.starts, self.lengths = Growing(np.int64), Growing(np.int64)
 
     def _learn(self) -> None:
-        words = [w.decode() for w in self.codes.fresh]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found, rest = [], []
+        for word in self.codes.fresh:
+            # A letters-only word and the mark after it are tokens apart, so a known word needs no new search.
+            code = self.codes.get(word[:-1], self.lengths.size) if word[-1:] in self.marks and word[:-1].isalpha() else self.lengths.size
+            if code < self.lengths.size:
+                start = self.starts.rows[code]
+                found.append([*self.pool.rows[start : start + self.lengths.rows[code]].tolist(), *self.marks[word[-1:]]])
+            else:
+                rest.append((len(found), word.decode()))
+                found.append([])
+        for (place, _), encoded in zip(rest, self.tokenizer.encode_batch_fast([w for _, w in rest], add_special_tokens=False)):
+            found[place] = encoded.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.starts.add(self.pool.size + np.cumsum(sizes) - sizes)
         self.lengths.add(sizes)
@@ -53,6 +64,8 @@ class TokenIds:
 
     def encode(self, text: bytes) -> np.ndarray:
         parts = []
+        if b"<|" not in text:  # else it might turn into a special token
+            text = text.lower()  # as the tokenizer does; fewer different words
         for words in word_lists(text):
             if len(self.codes) > MOST_WORDS:
                 self.clear()
@@ -108,7 +121,7 @@ def pack_documents(
     bases = spark.createDataFrame([(p, b) for (p, _), b in zip(totals, before)], "part long, base long")
     begin = F.col("base") + F.col("part_start")
     first, last = F.floor(begin / length), F.floor((begin + F.col("doc_tokens") - 1) / length)
-    cut = stored.join(bases, "part").select(
+    cut = stored.join(F.broadcast(bases), "part").select(  # one row of bases per partition
         "doc", "doc_tokens", "ids", begin.alias("begin"), F.explode(F.sequence(first, last)).alias("sequence_id")
     )
     start = F.greatest(F.lit(0), F.col("sequence_id") * length - F.col("begin"))
