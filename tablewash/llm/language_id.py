@@ -40,7 +40,7 @@ def letters_of(text: str | None) -> Iterator[list[str]]:
     """Lower-case words of a text, a bounded piece of it at a time."""
     for at in range(0, len(text or ""), PIECE):
         found = WORDS.findall(text[at : at + PIECE].lower())
-        yield [w[k : k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)] if any(len(w) > LONGEST_WORD for w in found) else found
+        yield [w[k : k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)] if max(map(len, found), default=0) > LONGEST_WORD else found
 
 
 class Lattice:
@@ -140,26 +140,26 @@ def identify(docs: DataFrame, vocabulary: list[str], languages: list[str], chanc
         lattice = Lattice({p: i for i, p in enumerate(pieces)}, max(map(len, pieces), default=1))
         by_piece = np.concatenate([np.zeros((1, len(names))), np.full((1, len(names)), _RARE), by_piece])
         codes, logs = WordCodes(), Growing(np.float64, len(names))
-        for batch in batches:
-            best, sure = [], []
-            for text in batch.column(text_col):
-                total, any_word = np.zeros(len(names)), False
-                for words in letters_of(text.as_py()):
-                    if len(codes) > MOST_WORDS:
-                        codes, logs = WordCodes(), Growing(np.float64, len(names))
-                    found = codes.of(words)
-                    for low in range(0, len(codes.fresh), 5000):
-                        part, sizes = lattice.of(codes.fresh[low : low + 5000])
-                        logs.add(np.log(forward(part, by_piece)[np.arange(len(sizes)), sizes] + 1e-300))
-                    codes.fresh = []
-                    total, any_word = total + logs.rows[found].sum(0), any_word or len(found) > 0
-                if any_word and names:
-                    best.append(names[int(total.argmax())])
-                    sure.append(float(1 / np.exp(total - total.max()).sum()))
-                else:
-                    best.append(UNKNOWN)
-                    sure.append(0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(sure, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+        for whole in batches:
+            for low in range(0, whole.num_rows, 200):
+                batch = whole.slice(low, 200)
+                if len(codes) > MOST_WORDS:
+                    codes, logs = WordCodes(), Growing(np.float64, len(names))
+                found = [np.concatenate([codes.of([]), *map(codes.of, letters_of(text.as_py()))]) for text in batch.column(text_col)]
+                for at in range(0, len(codes.fresh), 5000):  # the new words of many texts at once
+                    part, sizes = lattice.of(codes.fresh[at : at + 5000])
+                    logs.add(np.log(forward(part, by_piece)[np.arange(len(sizes)), sizes] + 1e-300))
+                codes.fresh = []
+                best, sure = [], []
+                for own in found:
+                    if len(own) and names:
+                        total = logs.rows[own].sum(0)
+                        best.append(names[int(total.argmax())])
+                        sure.append(float(1 / np.exp(total - total.max()).sum()))
+                    else:
+                        best.append(UNKNOWN)
+                        sure.append(0.0)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best, pa.string()), pa.array(sure, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
 
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
     return kept.mapInArrow(score, StructType([*kept.schema.fields, *added]))
