@@ -7,6 +7,8 @@ row per key per task however large the table is.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +127,34 @@ def top_customers(df: DataFrame, k: int = 10, customer: str = "customer_name", t
         .filter(F.col("_total").isNull())
         .select(customer, "orders", "revenue", F.round(F.col("orders") / F.col("_all"), 6).alias("order_share"))
     )
+
+
+def sales_cube(df: DataFrame) -> DataFrame:
+    """Orders, lines, units and revenue by month, country and status, with every subtotal.
+
+    ``level`` names the columns a row is broken down by ('total' for none); the others are null.
+    The distinct orders are counted apart: each order lists the groups it lies in, so that it is
+    shuffled once and not once per level.
+    """
+    dims = ("month", "country", "status")
+    sales = df.withColumn("month", F.substring("order_date", 1, 7))
+    kept = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in dims])
+    measures = sales.cube(*dims).agg(
+        F.when(kept == "", "total").otherwise(kept).alias("level"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        round_half_up(exact_sum(F.col("order_total")), 2).alias("revenue"),
+    )
+
+    def groups(keep: tuple[str, ...]):
+        columns = [F.col(f"place.{c}") if c in keep else F.lit(None).cast("string") for c in dims]
+        return F.struct(F.lit(",".join(keep) or "total").alias("level"), *[v.alias(c) for v, c in zip(columns, dims, strict=True)])
+
+    levels = F.array(*[groups(keep) for n in range(len(dims) + 1) for keep in combinations(dims, n)])
+    places = sales.select("order_id", F.struct(*dims).alias("place")).distinct()
+    listed = places.groupBy("order_id").agg(F.array_distinct(F.flatten(F.collect_list(levels))).alias("groups"))
+    orders = listed.select(F.inline("groups")).groupBy("level", *dims).agg(F.count("*").alias("orders"))
+    same = [measures[c].eqNullSafe(orders[c]) for c in ("level", *dims)]
+    return measures.join(orders, same).select(
+        *[measures[c] for c in ("level", *dims)], "orders", "lines", "units", "revenue"
+    )

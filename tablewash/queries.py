@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.rules import EMAIL_PATTERN
+from tablewash.operators import assemble
 from tablewash.operators import normalize as N
 from tablewash.operators import quality as Q
 from tablewash.operators import reports as R
@@ -222,6 +223,11 @@ def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.rejected_rows(raw_rows(spark, base_dir))
 
 
+def rejected_rows_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dropped raw row with its file and the first stage it fails."""
+    return Q.rejected_rows_by_file(raw_rows(spark, base_dir), A.first_creation(events(spark, base_dir)))
+
+
 def rule_violation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows breaking each validation rule, every rule checked independently."""
     return Q.rule_violation_counts(raw_rows(spark, base_dir))
@@ -278,6 +284,22 @@ def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_customers(clean(spark, base_dir), 10)
 
 
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, lines, units and revenue by month, country and status, with every subtotal."""
+    return R.sales_cube(clean(spark, base_dir))
+
+
+def assemble_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole orders with their lines, total and contradictions."""
+    return assemble.assemble_orders(clean(spark, base_dir))
+
+
+def customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, tied together by order numbers and e-mail addresses."""
+    out, _ = _written(spark, base_dir, "clean_orders")
+    return assemble.customer_master(read_partitioned(spark, out))
+
+
 # Arrivals ---------------------------------------------------------------------
 
 def arrival_trigger_runs(spark: SparkSession, base_dir: str) -> DataFrame:

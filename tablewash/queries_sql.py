@@ -365,3 +365,37 @@ TOP_CUSTOMERS_SQL = (
     "round(count(*) / (SELECT count(*) FROM c), 6) AS order_share FROM c GROUP BY customer_name "
     "ORDER BY orders DESC, customer_name COLLATE \"C\" LIMIT 10"
 )
+
+# Raw rows per file with the copies and the first failing stage, raw values kept as r_ columns.
+_FILE_COPIES = (
+    f"SELECT {_DATA}, source_file, file_no, count(*) AS n FROM raw_orders JOIN ({_FILES.format(where='')}) f USING (source_file) GROUP BY ALL"
+)
+REJECTED_ROWS_BY_FILE_SQL = (
+    f"WITH g AS (SELECT *, file_no = min(file_no) OVER (PARTITION BY {_DATA}) AS keeper FROM ({_FILE_COPIES})), "
+    f"s AS (SELECT *, {_STAGE} AS stage FROM ({_normalized('g', 'n, keeper, source_file, ' + _RAW_KEEP)})) "
+    f"SELECT {_RAW_OUT}, source_file, 'duplicates' AS stage FROM s, unnest(range(n - CASE WHEN keeper THEN 1 ELSE 0 END)) "
+    f"UNION ALL SELECT {_RAW_OUT}, source_file, stage FROM s WHERE keeper AND stage IS NOT NULL"
+)
+SALES_CUBE_SQL = (
+    "SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, "
+    "CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(status) = 0 THEN 'status' END), ''), 'total') AS level, "
+    "month, country, status, count(DISTINCT order_id)::BIGINT AS orders, count(*)::BIGINT AS lines, sum(quantity)::BIGINT AS units, "
+    f"{_REVENUE} AS revenue FROM (SELECT *, order_date[1:7] AS month FROM ({CLEAN_ROWS_SQL})) GROUP BY CUBE (month, country, status)"
+)
+_HEADER = ("customer_name", "email", "order_date", "country", "status")
+
+
+def _most_common(c: str) -> str:
+    counts = f"SELECT order_id, {c} AS v, count(*) AS n FROM l WHERE {c} IS NOT NULL GROUP BY ALL"
+    return f"(SELECT order_id, first(v ORDER BY n DESC, v) AS {c}, count(*) > 1 AS {c}_differs FROM ({counts}) GROUP BY order_id)"
+
+
+ASSEMBLE_ORDERS_SQL = (
+    f"WITH l AS (SELECT DISTINCT * FROM ({CLEAN_ROWS_SQL})), "
+    "o AS (SELECT order_id, list({'product': product, 'quantity': quantity, 'unit_price': unit_price, 'order_total': order_total} "
+    f"ORDER BY product, quantity, unit_price) AS lines, count(*)::BIGINT AS line_count, {_REVENUE} AS order_total FROM l GROUP BY order_id) "
+    f"SELECT order_id, {', '.join(_HEADER)}, lines, line_count, order_total, list_filter(["
+    + ", ".join(f"CASE WHEN {c}_differs THEN '{c}' END" for c in _HEADER)
+    + "], lambda x: x IS NOT NULL) AS conflicts FROM o "
+    + " ".join(f"LEFT JOIN {_most_common(c)} USING (order_id)" for c in _HEADER)
+)
