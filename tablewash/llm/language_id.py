@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablewash.llm.codes import MOST_WORDS, PIECE, Growing, WordCodes
+from tablewash.llm.lattice import Lattice
 
 WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -43,25 +44,8 @@ def letters_of(text: str | None) -> Iterator[list[str]]:
         yield [w[k : k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)] if max(map(len, found), default=0) > LONGEST_WORD else found
 
 
-class Lattice:
-    """All pieces in each of some words: ``pieces[w, end, size]`` is a piece's number plus 2, 1 a letter without a piece, 0 none."""
-
-    def __init__(self, numbers: dict[str, int], longest: int) -> None:
-        self.numbers, self.longest = numbers, longest
-
-    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        out = np.zeros((len(words), int(sizes.max(initial=1)) + 1, self.longest + 1), np.int32)
-        get = self.numbers.get
-        for w, word in enumerate(words):
-            word = "▁" + word
-            for end in range(1, len(word) + 1):
-                row = out[w, end]
-                for size in range(1, min(end, self.longest) + 1):
-                    if (k := get(word[end - size : end])) is not None:
-                        row[size] = k + 2
-                row[1] = row[1] or 1
-        return out, sizes
+def marked(words: list[str]) -> list[str]:
+    return ["▁" + word for word in words]
 
 
 def forward(pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -70,28 +54,30 @@ def forward(pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
     sums[:, 0] = 1
     for end in range(1, pieces.shape[1]):
         for size in range(1, min(end, pieces.shape[2] - 1) + 1):
-            sums[:, end] += sums[:, end - size] * chances[pieces[:, end, size]]
+            found = np.flatnonzero(pieces[:, end, size])
+            sums[found, end] += sums[found, end - size] * chances[pieces[found, end, size]]
     return sums
 
 
 def fit_pieces(words: list[str], counts: np.ndarray, vocabulary: list[str], rounds: int = 4) -> np.ndarray:
     """Piece probabilities of one language from its word counts, by expectation maximisation."""
-    lattice = Lattice({p: i for i, p in enumerate(vocabulary)}, max(map(len, vocabulary)))
+    lattice = Lattice(vocabulary)
     chances = np.full((len(vocabulary) + 2, 1), 1 / len(vocabulary))
     chances[:2] = [[0], [_RARE]]
     for _ in range(rounds):
         expected = np.full(len(vocabulary) + 2, 0.01)
-        for low in range(0, len(words), 5000):
-            pieces, sizes = lattice.of(words[low : low + 5000])
+        for places, pieces, sizes in lattice.blocks(marked(words)):
             alpha = forward(pieces, chances)[:, :, 0]
             rows = np.arange(len(sizes))
             beta = np.zeros_like(alpha)
-            beta[rows, sizes] = counts[low : low + 5000] / np.maximum(alpha[rows, sizes], 1e-300)
+            beta[rows, sizes] = counts[places] / np.maximum(alpha[rows, sizes], 1e-300)
             for end in range(alpha.shape[1] - 1, 0, -1):
                 for size in range(1, min(end, pieces.shape[2] - 1) + 1):
-                    chance = chances[pieces[:, end, size], 0]
-                    np.add.at(expected, pieces[:, end, size], alpha[:, end - size] * chance * beta[:, end])
-                    beta[:, end - size] += chance * beta[:, end]
+                    found = np.flatnonzero(pieces[:, end, size])
+                    piece = pieces[found, end, size]
+                    passed = chances[piece, 0] * beta[found, end]
+                    expected += np.bincount(piece, alpha[found, end - size] * passed, len(expected))
+                    beta[found, end - size] += passed
         chances[2:, 0] = expected[2:] / expected[2:].sum()
     return chances[2:, 0]
 
@@ -137,7 +123,7 @@ def identify(docs: DataFrame, vocabulary: list[str], languages: list[str], chanc
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, names, by_piece = broadcast.value
-        lattice = Lattice({p: i for i, p in enumerate(pieces)}, max(map(len, pieces), default=1))
+        lattice = Lattice(pieces)
         by_piece = np.concatenate([np.zeros((1, len(names))), np.full((1, len(names)), _RARE), by_piece])
         codes, logs = WordCodes(), Growing(np.float64, len(names))
         for whole in batches:
@@ -146,9 +132,10 @@ def identify(docs: DataFrame, vocabulary: list[str], languages: list[str], chanc
                 if len(codes) > MOST_WORDS:
                     codes, logs = WordCodes(), Growing(np.float64, len(names))
                 found = [np.concatenate([codes.of([]), *map(codes.of, letters_of(text.as_py()))]) for text in batch.column(text_col)]
-                for at in range(0, len(codes.fresh), 5000):  # the new words of many texts at once
-                    part, sizes = lattice.of(codes.fresh[at : at + 5000])
-                    logs.add(np.log(forward(part, by_piece)[np.arange(len(sizes)), sizes] + 1e-300))
+                fresh = np.zeros((len(codes.fresh), len(names)))
+                for places, part, sizes in lattice.blocks(marked(codes.fresh)):  # the new words of many texts at once
+                    fresh[places] = np.log(forward(part, by_piece)[np.arange(len(sizes)), sizes] + 1e-300)
+                logs.add(fresh)
                 codes.fresh = []
                 best, sure = [], []
                 for own in found:
