@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewash.llm.codes import PIECE, Growing, WordCodes
+from tablewash.llm.lattice import LETTER, Lattice
 
 SPACE = "▁"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 MOST_WORDS = 300_000  # whose segmentations are remembered at once
 LONGEST_UNIT = 200  # characters; longer ones are cut, and no piece reaches over a cut
 
@@ -36,14 +37,16 @@ class Pieces:
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
         self.scores = [self.model.get_score(i) for i in ids]
         self.numbers = {self.model.id_to_piece(i): i for i in ids if not special(i) and not self.model.is_byte(i)}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.numbers):
-            raise ValueError("a piece reaches over the start of a word, so words can't be cut one by one")
+        if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.numbers):
+            raise ValueError("a piece reaches over the start of a word or line, so words can't be cut one by one")
         self.longest = max(map(len, self.numbers))
         self.byte_score = min((s for s in self.scores if s > -1e6), default=0.0) - 10  # below any ordinary piece
-        self.texts = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else b"" if special(i) else self.model.id_to_piece(i).encode() for i in ids]
+        texts = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i) else b"" if special(i) else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        self.text, self.text_sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
 
     def best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a unit, or all, as (score, ids); equal scores in the order of their ids."""
+        """The ``n`` best segmentations of a unit, or all, as (score, ids); equal scores in a fixed order."""
         arcs: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
         ahead = [0.0]
         for end in range(1, len(unit) + 1):
@@ -64,7 +67,9 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; the space that encoding puts first is taken off."""
-        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")
+        sizes = self.text_sizes[ids]
+        places = np.repeat(self.text_starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        text = self.text[places].tobytes().decode(errors="replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -82,61 +87,112 @@ def units_of(text: str) -> Iterator[list[str]]:
 
 
 class Segmenter:
-    """Segmentations of texts, with those of recent words kept."""
+    """Segmentations of texts, with those of recent words kept.
+
+    Every new word gets its best path and how much its second best loses, many words at once.
+    The search for the next best ones runs only for the words of a text that lose least.
+    """
 
     def __init__(self, pieces: Pieces, n: int) -> None:
         self.pieces, self.n = pieces, n
+        self.numbers = np.fromiter(pieces.numbers.values(), np.int32)
+        self.lattice = Lattice(list(pieces.numbers))
+        self.piece_scores = np.concatenate([[-np.inf, -np.inf], np.array(pieces.scores)[self.numbers]])
         self.clear()
 
     def clear(self) -> None:
-        self.codes, self.others, self.ids = WordCodes(), [], Growing(np.int32)
+        self.codes, self.units, self.others, self.ids = WordCodes(), [], {}, Growing(np.int32)
         self.starts, self.sizes, self.scores, self.losses = Growing(np.int64), Growing(np.int64), Growing(np.float64), Growing(np.float64)
 
     def learn(self) -> None:
-        found = [self.pieces.best(unit, self.n) for unit in self.codes.fresh]
-        self.codes.fresh = []
-        sizes = np.array([len(f[0][1]) for f in found])
-        self.starts.add(self.ids.size + np.cumsum(sizes) - sizes)
-        self.sizes.add(sizes)
-        self.ids.add(np.array([i for f in found for i in f[0][1]], np.int32))
-        self.scores.add(np.array([f[0][0] for f in found]))
-        self.losses.add(np.array([f[0][0] - f[1][0] if len(f) > 1 else np.inf for f in found]))
-        self.others += [f[1:] for f in found]
-
-    def segment(self, text: str) -> list[tuple[float, np.ndarray]]:
-        """The best segmentations of a text, best first, as (score, ids)."""
-        parts, total, swaps = [], 0.0, []  # swaps: (loss, place of the unit's ids, their number, the ids instead)
-        length = 0
-        for units in units_of(text):
-            if len(self.codes) > MOST_WORDS:
-                self.clear()
-            codes = self.codes.of(units)
-            if self.codes.fresh:
-                self.learn()
-            sizes = self.sizes.rows[codes]
-            shift = np.cumsum(sizes) - sizes
-            parts.append(self.ids.rows[np.repeat(self.starts.rows[codes] - shift, sizes) + np.arange(sizes.sum())])
-            total += float(self.scores.rows[codes].sum())
-            losses = self.losses.rows[codes]  # only the units that lose least can be among the best
-            for k in np.argsort(losses, kind="stable")[: self.n - 1] if len(losses) <= self.n else np.sort(np.argpartition(losses, self.n - 1)[: self.n - 1]):
-                best = float(self.scores.rows[codes[k]])
-                swaps += [(best - score, length + int(shift[k]), int(sizes[k]), ids) for score, ids in self.others[codes[k]]]
-            length += int(sizes.sum())
-        ids = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-        choices: list[tuple[float, tuple]] = [(0.0, ())]
-        for place in sorted({s[1] for s in swaps}):
-            own = [(loss + s[0], (*done, s)) for loss, done in choices for s in swaps if s[1] == place]
+        units, self.codes.fresh = self.codes.fresh, []
+        starts, sizes, scores, losses = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64), np.zeros(len(units)), np.zeros(len(units))
+        for places, found, lengths in self.lattice.blocks(units):
+            plain = ~(found[:, :, 1] == LETTER).any(1)
+            for place in places[~plain].tolist():  # characters without a piece are rare
+                best = self.pieces.best(units[place], 2)
+                starts[place], sizes[place], scores[place] = self.ids.size, len(best[0][1]), best[0][0]
+                losses[place] = best[0][0] - best[1][0] if len(best) > 1 else np.inf
+                self.ids.add(np.array(best[0][1], np.int32))
+            places = places[plain]
+            scores[places], losses[places], steps, path = best_paths(found[plain], lengths[plain], self.piece_scores)
+            starts[places], sizes[places] = self.ids.size + np.cumsum(steps) - steps, steps
+            self.ids.add(self.numbers[path - 2])
+        self.units += units
+        for known, new in ((self.starts, starts), (self.sizes, sizes), (self.scores, scores), (self.losses, losses)):
+            known.add(new)
+
+    def next_best(self, code: int) -> list[tuple[float, tuple[int, ...]]]:
+        """What a word loses by each of its best segmentations but the first, and their ids."""
+        if code not in self.others:
+            start, top = self.starts.rows[code], float(self.scores.rows[code])
+            first = tuple(self.ids.rows[start : start + self.sizes.rows[code]].tolist())
+            self.others[code] = [(top - score, ids) for score, ids in self.pieces.best(self.units[code], self.n) if ids != first][: self.n - 1]
+        return self.others[code]
+
+    def segment(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
+        """The best segmentations of each text, best first, as (score, ids)."""
+        if len(self.codes) > MOST_WORDS:
+            self.clear()
+        coded = [np.concatenate([self.codes.of([]), *map(self.codes.of, units_of(text))]) for text in texts]
+        self.learn()
+        return [self.put_together(codes) for codes in coded]
+
+    def put_together(self, codes: np.ndarray) -> list[tuple[float, np.ndarray]]:
+        sizes = self.sizes.rows[codes]
+        shift = np.cumsum(sizes) - sizes
+        ids = self.ids.rows[np.repeat(self.starts.rows[codes] - shift, sizes) + np.arange(sizes.sum())]
+        losses, more = self.losses.rows[codes], self.n - 1  # only the words that lose least can be among the best
+        least = np.sort(np.argpartition(losses, more)[:more]) if len(losses) > more else np.arange(len(losses))
+        choices: list[tuple[float, tuple]] = [(0.0, ())]  # (loss, changes), a change being (place of the word's ids, their number, the ids instead)
+        for k in least[np.isfinite(losses[least])].tolist():
+            own = [(before + loss, (*done, (int(shift[k]), int(sizes[k]), instead))) for before, done in choices for loss, instead in self.next_best(int(codes[k]))]
             choices = heapq.nsmallest(self.n, [*choices, *own], key=lambda c: c[0])
-        out = []
-        for loss, chosen in choices:
-            pieces, at = [], 0
-            for _, place, size, instead in chosen:
-                pieces += [ids[at:place], np.array(instead, np.int32)]
+        total, out = float(self.scores.rows[codes].sum()), []
+        for loss, changes in choices:
+            parts, at = [], 0
+            for place, size, instead in changes:
+                parts += [ids[at:place], np.array(instead, np.int32)]
                 at = place + size
-            out.append((total - loss, np.concatenate([*pieces, ids[at:]])))
+            out.append((total - loss, np.concatenate([*parts, ids[at:]])))
         return out
 
 
+def best_paths(found: np.ndarray, lengths: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The best way through each word of a lattice: scores, losses of the second best, numbers of pieces, and all pieces in turn.
+
+    The second best way leaves the best one somewhere, so it is the best of those that hold a piece off it.
+    """
+    words, ends, longest = len(lengths), found.shape[1], found.shape[2] - 1
+    rows = np.arange(words)
+    ahead, behind, last = np.full((ends, words), -np.inf), np.full((ends, words), -np.inf), np.zeros((ends, words), np.int64)
+    ahead[0], behind[lengths, rows] = 0, 0
+    arcs = [(end, size) for end in range(1, ends) for size in range(1, min(end, longest) + 1)]
+    there = {}
+    for end, size in arcs:
+        own = np.flatnonzero(found[:, end, size])
+        if len(own):
+            there[end, size] = own, scores[found[own, end, size]]
+            total = ahead[end - size, own] + there[end, size][1]
+            better = total > ahead[end, own]
+            ahead[end, own[better]], last[end, own[better]] = total[better], size
+    path, at, on = np.zeros((words, ends), np.int32), lengths.copy(), np.zeros((ends, words), np.int64)
+    for k in range(ends - 1, 0, -1):
+        size = last[at, rows]
+        on[at, rows] = size
+        path[:, k] = found[rows, at, size]
+        at -= size
+    second = np.full(words, -np.inf)
+    for end, size in reversed(arcs):
+        if (end, size) in there:
+            own, score = there[end, size]
+            after = behind[end, own] + score
+            behind[end - size, own] = np.maximum(behind[end - size, own], after)
+            second[own] = np.maximum(second[own], np.where(on[end, own] == size, -np.inf, ahead[end - size, own] + after))
+    best = ahead[lengths, rows]
+    return best, best - second, (path > 0).sum(1), path[path > 0]
+
+
 def best_segmentations(docs: DataFrame, model_file: str, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``n`` best segmentations of every whole text by the model's own scores.
 
@@ -152,9 +208,9 @@ def best_segmentations(docs: DataFrame, model_file: str, n: int = 3, id_col: str
         for whole in batches:
             for low in range(0, whole.num_rows, 200):
                 batch, rows = whole.slice(low, 200), []
-                for i, text in enumerate(batch.column(1)):
-                    text = text.as_py() or ""
-                    rows += [(i, rank, score, ids.astype("<i4").tobytes(), pieces.decode(ids) == text) for rank, (score, ids) in enumerate(segmenter.segment(text), 1)]
+                texts = [text or "" for text in batch.column(1).to_pylist()]
+                for i, (text, found) in enumerate(zip(texts, segmenter.segment(texts))):
+                    rows += [(i, rank, score, ids.astype("<i4").tobytes(), pieces.decode(ids) == text) for rank, (score, ids) in enumerate(found, 1)]
                 of, *columns = zip(*rows)
                 kinds = (pa.int32(), pa.float64(), pa.binary(), pa.bool_())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(of)), *map(pa.array, columns, kinds)], ["id", "rank", "score", "ids", "exact"])
