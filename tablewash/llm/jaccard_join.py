@@ -8,7 +8,8 @@ leave the first shuffle.
 
 Documents with equal sets are taken as one. Links serve to find groups, so not every pair of
 a large group is compared: each document is first held against a few others per shared
-token, and what is still apart then is compared in full.
+token, and what is still apart then is compared in full, unless short sketches of two sets
+already differ in too many bits.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _OFTEN = (1 << 31) - 1
 _BITS = np.uint64((1 << 48) - 1)
 _TOKEN = np.dtype("V6")
 HUBS = 3  # documents per shared token that all others with it are held against first
+SKETCH = 8  # 64-bit words of a set's sketch
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +61,12 @@ def _wide(data: memoryview, base: int, rows: int) -> np.ndarray:
     return (np.frombuffer(data, kind).astype(np.uint64) + np.uint64(base % (1 << 64))).view(np.int64)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that tell how many tokens, odd or even, fell on each. Two sets differ in at least as many tokens as their sketches do in bits."""
+    odd = np.bincount((mix(tokens, 7) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def frequent_tokens(docs: DataFrame, words: int, sample: int = 2000) -> np.ndarray:
     """Tokens in at least one of a hundred documents, as a hash-picked sample of about ``sample`` shows. They only decide the order."""
     total = docs.count()
@@ -74,7 +82,7 @@ def frequent_tokens(docs: DataFrame, words: int, sample: int = 2000) -> np.ndarr
 
 
 def prefix_table(docs: DataFrame, threshold: float, words: int) -> DataFrame:
-    """``id``, set size ``n``, a digest of the set and, where a similar document is possible, ``shared`` tokens and the prefixes ``a`` and ``b``."""
+    """``id``, set size ``n``, a digest of the set and, where a similar document is possible, ``shared`` tokens, their ``bits`` (a sketch) and the prefixes ``a`` and ``b``."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
@@ -136,14 +144,15 @@ def prefix_table(docs: DataFrame, threshold: float, words: int) -> DataFrame:
         tokens = tokens[:, np.lexsort((tokens[1], tokens[0]))]
         tokens = tokens[:, np.append(True, (tokens[:2, 1:] != tokens[:2, :-1]).any(0))] if tokens.shape[1] else tokens
         low, high = (np.searchsorted(tokens[0], sizes[0], side) for side in ("left", "right"))
-        columns = {"id": [], "n": [], "d1": [], "d2": [], "shared": [], "a": [], "b": []}
+        columns = {"id": [], "n": [], "d1": [], "d2": [], "shared": [], "a": [], "b": [], "bits": []}
         for (doc, n, d1, d2), i, j in zip(sizes.T.tolist(), low.tolist(), high.tolist()):
             room = n - ceil(threshold * n - 1e-9) + 1 - (n - (j - i))
-            shared = a = b = None
+            shared = a = b = bits = None
             if room > 0 and j > i:
                 shared, often = tokens[1, i:j], tokens[2, i:j]
                 a, b = (shared[np.lexsort((mix(shared.view(np.uint64), seed), often))[:room]] for seed in (5, 6))
-            for name, value in zip(columns, (doc, n, d1, d2, shared, a, b)):
+                bits = sketch(shared.view(np.uint64))
+            for name, value in zip(columns, (doc, n, d1, d2, shared, a, b, bits)):
                 columns[name].append(value)
             if len(columns["id"]) >= 2000:
                 yield _batch(columns)
@@ -152,19 +161,22 @@ def prefix_table(docs: DataFrame, threshold: float, words: int) -> DataFrame:
 
     path = new_run_dir(spark, "prefixes")
     counted = sent(docs.mapInArrow(split, schema(4)), parts).mapInArrow(count, schema(4))
-    kinds = "id long, n long, d1 long, d2 long, shared array<long>, a array<long>, b array<long>"
+    kinds = "id long, n long, d1 long, d2 long, shared array<long>, a array<long>, b array<long>, bits array<long>"
     sent(counted, parts).mapInArrow(choose, kinds).write.parquet(path)
     return spark.read.schema(kinds).parquet(path)
 
 
 def _batch(columns: dict[str, list]) -> pa.RecordBatch:
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 3
+    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] * 4
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns.values(), kinds)], list(columns))
 
 
-def may_be_similar(n_x: str, s_x: str, n_y: str, s_y: str, threshold: float) -> Column:
-    """Whether two sets of ``n`` tokens are similar enough if they have in common all that either shares with any document."""
+def may_be_similar(n_x: str, s_x: str, n_y: str, s_y: str, threshold: float, bits: tuple[str, str] | None = None) -> Column:
+    """Whether two sets of ``n`` tokens are similar enough if they have in common all that either shares with any document, or all that their sketches allow."""
     most = F.least(s_x, s_y)
+    if bits:
+        apart = sum(F.bit_count(F.get(bits[0], F.lit(i)).bitwiseXOR(F.get(bits[1], F.lit(i)))) for i in range(SKETCH))
+        most = F.least(most, ((F.col(s_x) + F.col(s_y) - apart) / 2).cast("int"))
     return most >= threshold * (F.col(n_x) + F.col(n_y) - most) - 1e-9
 
 
@@ -190,7 +202,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, id
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     table = prefix_table(docs, threshold, words)
     equal = table.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first"))
-    sets = table.where("a is not null").join(equal, ["n", "d1", "d2"]).where("id = first").select("id", "n", "shared", "a", "b").checkpoint()
+    sets = table.where("a is not null").join(equal, ["n", "d1", "d2"]).where("id = first").select("id", "n", "shared", "a", "b", "bits").checkpoint()
     tokens = sets.select("id", "n", F.size("shared").alias("s"), F.explode("a").alias("token"))
     # The first hub has the fewest tokens of its own, so it is the likeliest to be near all others.
     ranks = [F.struct((F.col("s") / F.col("n")) * -1, "id"), *[F.struct(F.xxhash64("id", "token", F.lit(i)), "id") for i in range(1, HUBS)]]
@@ -203,9 +215,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, id
     groups = components(links)
     placed = tokens.join(groups, tokens.id == groups.node, "left").select("token", "id", "n", "s", F.coalesce("component", "id").alias("group"))
     apart = placed.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2").select("token")
-    placed = placed.join(apart, "token").checkpoint()
-    other = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("s").alias("other_s"), F.col("group").alias("other_group"))
-    rest = placed.join(other, "token").where((F.col("group") < F.col("other_group")) & may_be_similar("n", "s", "other_n", "other_s", threshold)).select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
+    placed = placed.join(apart, "token").join(sets.select("id", "bits"), "id").checkpoint()
+    other = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("s").alias("other_s"), F.col("group").alias("other_group"), F.col("bits").alias("other_bits"))
+    rest = placed.join(other, "token").where((F.col("group") < F.col("other_group")) & may_be_similar("n", "s", "other_n", "other_s", threshold, ("bits", "other_bits"))).select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
     groups = components(links.union(similar_pairs(rest, sets, threshold)))
     firsts = table.join(equal, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     return firsts.join(groups, firsts["first"] == groups.node, "left").select(
