@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm import jaccard_join, packing, queries, secrets, substring_dedup
+from tablewash.llm.row_keys import with_row_keys
 from tablewash.workspace import new_run_dir
 
 
@@ -19,9 +20,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the first document of every group of near duplicates, also where rows share a ``doc_id``."""
+    keyed = with_row_keys(docs, "doc_id", "row key")
+    groups = jaccard_join.near_duplicates(keyed, id_col="row key")
+    return keyed.join(groups.where("`row key` = component_id").select("row key"), "row key", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablewash.llm.fm_index import FmIndex
 from tablewash.llm.parcels import opened, parcels, schema, sent
+from tablewash.llm.row_keys import with_row_keys
 from tablewash.llm.words import BASE, hash_grams, hash_words, mix, powers
 from tablewash.workspace import new_run_dir
 
@@ -177,19 +178,20 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     """Take out of every text the words that lie in a window standing earlier in the corpus.
 
     Windows are ``window`` consecutive words between ASCII white space, unchanged; earlier
-    means a smaller id, or the same document further left. All rows and columns stay; added
+    means a smaller id, an earlier row with the same id, or the same row further left. All rows and columns stay; added
     are ``n_words`` and ``n_removed``. What is kept of a text is joined by single spaces;
     texts from which nothing goes stay as they are, unless ``rejoin`` is set. Null texts count
-    as empty and stay null without ``rejoin``. Ids are whole numbers and unique; rows without
-    an id are neither searched nor changed.
+    as empty and stay null without ``rejoin``. Ids are whole numbers and may repeat; each row
+    is a text for itself. Rows without an id are neither searched nor changed.
     """
-    docs = docs.drop("n_words", "n_removed")
-    plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs, key = docs.drop("n_words", "n_removed"), f"{id_col} key"
+    names, fields = docs.columns, [StructField(f.name, StringType()) if f.name == text_col else f for f in docs.schema.fields]
+    docs = with_row_keys(docs, id_col, key)
+    plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text_col).alias("text"))
     runs = repeated_runs(plain, window)
     searched = searched_windows(plain, runs, window).groupBy("id").agg(F.collect_list("run").alias("more"))
     none = F.array().cast("array<long>")
     gone = runs.join(searched, "id", "left").select(F.col("id").alias(f"{id_col} found"), F.concat(F.coalesce("gone", none), F.coalesce("more", none)).alias(f"{text_col} gone"))
-    names = docs.columns
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,6 +210,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
             columns = [pa.array(texts, pa.string()) if name == text_col else batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], [*names, "n_words", "n_removed"])
 
-    joined = docs.join(gone, docs[id_col] == gone[f"{id_col} found"], "left").drop(f"{id_col} found")
-    fields = [StructField(f.name, StringType()) if f.name == text_col else f for f in docs.schema.fields]
+    joined = docs.join(gone, docs[key] == gone[f"{id_col} found"], "left").drop(key, f"{id_col} found")
     return joined.mapInArrow(rebuild, StructType([*fields, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
