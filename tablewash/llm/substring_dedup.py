@@ -4,7 +4,9 @@ Every window of consecutive words belongs to its anchor, a word n-gram in it pic
 so that equal windows meet wherever they stand. Runs of windows that are equal as a whole
 are settled when they meet. Only where different runs share an anchor are the words
 themselves fetched and put, shard by shard, into an FM-index, and every window is searched
-backwards in its shard to find where it stands first.
+backwards in its shard to find where it stands first. Windows of an anchor with very many
+runs are compared by two hashes instead, first among some documents, then among all, so
+that the copies of a common passage never meet in one place.
 """
 
 from __future__ import annotations
@@ -121,9 +123,25 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     return spark.read.schema(kinds).parquet(path)
 
 
+def window_hashes(words: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the windows that start at the places ``at``."""
+    a, b = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    other = mix(words, 5)
+    for k in range(window):
+        a, b = a * np.uint64(BASE) + words[at + k], b * np.uint64(BASE) + other[at + k]
+    return a.view(np.int64), b.view(np.int64)
+
+
+def found_windows(of: np.ndarray, run: np.ndarray, a: np.ndarray | None = None, b: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows that go, or, with their hashes, those that are the first so far."""
+    hashes = [pa.nulls(len(of), pa.int64()) if x is None else pa.array(x) for x in (a, b)]
+    return pa.RecordBatch.from_arrays([pa.array(of), pa.array(run), *hashes], ["id", "run", "a", "b"])
+
+
 def searched_windows(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """``id`` and ``run`` of the wanted windows that stand earlier elsewhere in their shard."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``id`` and ``run`` of the wanted windows that stand earlier elsewhere."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets, longest = 4 * parts, 2 * window - ANCHOR  # words of the longest run
     kind = np.dtype((np.void, 8 * longest))
 
@@ -134,23 +152,41 @@ def searched_windows(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame
                 offsets, words, _, _ = hash_words(batch.column("text"))
                 run, anchor = (batch.column(c).flatten().to_numpy() for c in ("wanted", "anchors"))
                 row = np.repeat(np.arange(batch.num_rows), batch.column("wanted").value_lengths().to_numpy())
+                of, at = batch.column("id").to_numpy()[row], offsets[row] + run // _SIZE
                 alone = anchor == 0  # crowded anchors: each window for itself
-                times = np.where(alone, run % _SIZE, 1)
-                step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                row, anchor, run = np.repeat(row, times), np.repeat(anchor, times), np.where(np.repeat(alone, times), (np.repeat(run, times) // _SIZE + step) * _SIZE + 1, np.repeat(run, times))
-                at = offsets[row] + run // _SIZE
+                if alone.any():
+                    times = run[alone] % _SIZE
+                    step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    one, single = np.repeat(of[alone], times), (np.repeat(run[alone] // _SIZE, times) + step) * _SIZE + 1
+                    a, b = window_hashes(words, np.repeat(at[alone], times) + step, window)
+                    order, first = _least_first(a, b, one, single)
+                    kept, gone = order[first], order[~first]
+                    by_doc = (mix(one.view(np.uint64), 3) % np.uint64(buckets)).astype(np.int32)
+                    yield parcels(by_doc[kept], CROWD, [a[kept], one[kept], single[kept], b[kept]])
+                    yield parcels(by_doc[gone], GONE, [one[gone], single[gone]], 0, 4)
+                    of, at, run, anchor = of[~alone], at[~alone], run[~alone], anchor[~alone]
                 place = np.arange(longest)
                 inside = place < (run % _SIZE + window - 1)[:, None]
                 held = np.where(inside, (words | np.uint64(1))[np.minimum(at[:, None] + place, len(words) - 1)], np.uint64(0))
-                shard = np.where(anchor == 0, (held * powers(BASE, longest)[:-1]).sum(1).view(np.int64), anchor)
-                bucket = (mix(shard.view(np.uint64), 4) % np.uint64(buckets)).astype(np.int32)
-                yield parcels(bucket, WANTED, [shard, batch.column("id").to_numpy()[row], run, np.ascontiguousarray(held).view(kind).reshape(-1)])
+                bucket = (mix(anchor.view(np.uint64), 4) % np.uint64(buckets)).astype(np.int32)
+                yield parcels(bucket, WANTED, [anchor, of, run, np.ascontiguousarray(held).view(kind).reshape(-1)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, words = [], []
-        for _, _, _, c in opened(batches):
-            heads.append(np.stack([np.frombuffer(x, np.int64) for x in c[:3]]))
-            words.append(np.frombuffer(c[3], np.uint64).reshape(-1, longest))
+        heads, words, crowd = [], [], []
+        for _, parcel, _, c in opened(batches):
+            if parcel == GONE:
+                yield found_windows(*(np.frombuffer(x, np.int64) for x in c[:2]))
+            elif parcel == CROWD:
+                crowd.append(np.stack([np.frombuffer(x, np.int64) for x in c]))
+            else:
+                heads.append(np.stack([np.frombuffer(x, np.int64) for x in c[:3]]))
+                words.append(np.frombuffer(c[3], np.uint64).reshape(-1, longest))
+        if crowd:
+            a, of, run, b = np.concatenate(crowd, axis=1)
+            order, first = _least_first(a, b, of, run)
+            kept, gone = order[first], order[~first]
+            yield found_windows(of[gone], run[gone])
+            yield found_windows(of[kept], run[kept], a[kept], b[kept])
         if not heads:
             return
         (shard, of, run), words = np.concatenate(heads, axis=1), np.concatenate(words)
@@ -168,10 +204,21 @@ def searched_windows(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame
             starts = np.repeat(begin, many) + step
             again = FmIndex(text, longest + 1).first_places(starts, window, text) < starts
             found = (np.repeat(run[rows] // _SIZE, many) + step)[again] * _SIZE + 1
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(of[rows], many)[again]), pa.array(found)], ["id", "run"])
+            yield found_windows(np.repeat(of[rows], many)[again], found)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = [np.stack([batch.column(c).to_numpy() for c in ("a", "b", "id", "run")]) for batch in batches]
+        if left:
+            a, b, of, run = np.concatenate(left, axis=1)
+            order, first = _least_first(a, b, of, run)
+            yield pa.RecordBatch.from_arrays([pa.array(of[order[~first]]), pa.array(run[order[~first]])], ["id", "run"])
 
     wanted = docs.join(runs.where(F.size("wanted") > 0).select("id", "wanted", "anchors"), "id")
-    return sent(wanted.mapInArrow(fetch, schema(4)), parts).mapInArrow(search, "id long, run long")
+    path, kinds = new_run_dir(spark, "windows"), "id long, run long, a long, b long"
+    sent(wanted.mapInArrow(fetch, schema(4)), parts).mapInArrow(search, kinds).write.parquet(path)
+    found = spark.read.schema(kinds).parquet(path)
+    crowded = found.where("a is not null").repartition(parts, "a", "b").mapInArrow(settle, "id long, run long")
+    return found.where("a is null").select("id", "run").union(crowded)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", rejoin: bool = False) -> DataFrame:
