@@ -6,7 +6,8 @@ greedy search finds candidates and robust pruning keeps those that lead in diffe
 directions. The neighbour lists of all shards are united, and each vector is then searched
 from the shard's medoid; a search that comes within range goes on through everything in
 range. All links are checked in double precision. A sample held against all vectors tells
-the recall, and a poor one repeats the work with more overlap.
+the recall, and a poor one repeats the work with more overlap. Where too few vectors of the
+sample have links to tell, the widest overlap is taken.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tablewash.operators.components import components
 from tablewash.workspace import shared_root
 
 DEGREE, BEAM, ALPHA = 24, 32, 1.2  # neighbours kept, candidates followed, and how much nearer another way must be
+OVERLAP, MOST_OVERLAP = 4, 16  # cells that each vector is in, at first and at most
+FEW, ENOUGH, MOST_ASKED = 10, 100, 12_800  # links of a vector outside the large groups, how many such vectors tell the recall, and vectors compared for it at most
 SHARD_ROWS = 2000  # vectors in a shard at most; larger cells are dealt out in pairs of blocks
 
 
@@ -220,21 +223,41 @@ def linked(first: DataFrame, centres: np.ndarray, overlap: int, least: float) ->
     return shards.join(united, "id").groupBy(*key).applyInPandas(search, "id long, links long, least long").checkpoint()
 
 
-def measured_recall(first: DataFrame, counts: DataFrame, least: float, sample: int) -> float:
-    """Links found by a hash-picked sample of vectors, as a share of those that a full comparison finds."""
-    asked = first.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
-    rows, ids = stacked(asked.v), asked.id.to_numpy()
+def true_links(first: DataFrame, least: float, sample: int) -> tuple[pd.Series, bool]:
+    """The links of hash-picked vectors by a full comparison, and whether these say enough about all.
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            other = stacked(frame.v)
-            wide = min(other.shape[1], rows.shape[1])
-            near = (rows[:, :wide] @ other[:, :wide].T >= least) & (ids[:, None] != frame.id.to_numpy())
-            yield pd.DataFrame({"n": [int((near * frame.copies.to_numpy()).sum())]})
-
-    there = first.mapInPandas(compare, "n long").agg(F.sum("n")).first()[0]
-    found = counts.where(F.col("id").isin(ids.tolist())).agg(F.sum("links")).first()[0]
-    return (found or 0) / there if there else 1.0
+    The sample grows from ``sample`` vectors until ``ENOUGH`` of them have links, but few, since
+    vectors of large groups say nothing about pairs that stand alone.
+    """
+    links, total = pd.Series(dtype=np.int64), first.count()
+    while True:
+        asked = first.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas().iloc[len(links) :]
+        rows, ids = stacked(asked.v), asked.id.to_numpy()
+
+        def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            n = np.zeros(len(ids), np.int64)
+            for frame in frames:
+                other, copies = stacked(frame.v), frame.copies.to_numpy()
+                wide = min(other.shape[1], rows.shape[1])
+                for low in range(0, len(ids), 500):
+                    part = slice(low, low + 500)
+                    near = (rows[part, :wide] @ other[:, :wide].T >= least) & (ids[part, None] != frame.id.to_numpy())
+                    n[part] += near @ copies
+            yield pd.DataFrame({"id": ids[n > 0], "n": n[n > 0]})
+
+        found = first.mapInPandas(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+        links = pd.concat([links, found.set_index("id").n.reindex(ids, fill_value=0)])
+        enough = len(links) >= total or links.between(1, FEW).sum() >= ENOUGH
+        if enough or sample >= MOST_ASKED:
+            return links[links > 0], bool(enough)
+        sample = min(4 * sample, MOST_ASKED)
+
+
+def measured_recall(counts: DataFrame, links: pd.Series) -> float:
+    """The mean share of its links that a vector keeps, among those with few or those with many, whichever is lower."""
+    asked = counts.sparkSession.createDataFrame(pd.DataFrame({"id": links.index.astype(np.int64)}))
+    found = counts.join(F.broadcast(asked), "id").toPandas().set_index("id").links.reindex(links.index, fill_value=0)
+    return float((found / links).groupby(links <= FEW).mean().min())
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -242,7 +265,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_
 
     Returns for every row ``id_col``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable), ``kept`` (it is that one) and the ``recall``
-    measured on ``sample`` vectors. Vectors that are null, zero or hold null or non-finite
+    measured on ``sample`` vectors or more (null if none of them has a link, but others may). Vectors that are null, zero or hold null or non-finite
     components have no links; shorter ones count as filled up with zeros. Equal vectors are
     taken as one. Ids are unique and not null (rows without one are left out).
     """
@@ -254,14 +277,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_
     if total:
         cells = int(total**0.5 / 2) + 1
         picked = first.orderBy(F.xxhash64("id"), "id").limit(4 * cells).toPandas()
-        centres, overlap = spread_centres(stacked(picked.v), cells), 2
+        centres, (links, enough) = spread_centres(stacked(picked.v), cells), true_links(first, least, sample)
+        widest = min(MOST_OVERLAP, len(centres))
+        overlap = min(OVERLAP, widest) if enough else widest
         while True:
-            found = linked(first, centres, min(overlap, len(centres)), least)
+            found = linked(first, centres, overlap, least)
             counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-            recall = measured_recall(first, counts, least, sample)
-            if recall >= 0.95 or overlap >= min(8, len(centres)):
+            recall = measured_recall(counts, links) if len(links) else 1.0 if enough else None
+            if recall is None or recall >= 0.95 or overlap >= widest:
                 break
-            overlap *= 2
+            overlap = min(2 * overlap, widest)
         groups = components(found.select("id", "least"))
         first = first.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
     else:
@@ -269,5 +294,5 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_
     classes = first.select("v", F.col("id").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return rows.join(classes, "v", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"), F.lit(recall).alias("recall")
+        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"), F.lit(recall).cast("double").alias("recall")
     )

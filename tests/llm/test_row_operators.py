@@ -41,6 +41,21 @@ def test_near_vectors_find_the_links(spark, monkeypatch):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in (900, 901, 902))
 
 
+def test_recall_counts_lone_pairs_beside_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ENOUGH", 20)
+    rng = np.random.default_rng(3)
+    crowd, alone = rng.normal(size=32), rng.normal(size=(40, 32))
+    rows = np.concatenate([crowd + 0.02 * rng.normal(size=(300, 32)), alone, alone + 0.02 * rng.normal(size=(40, 32))])
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    first = spark.createDataFrame([(i, v.tobytes(), 1) for i, v in enumerate(rows)], "id long, v binary, copies long")
+    links, enough = vector_dedup.true_links(first, 0.95, 10)
+    assert enough and (links <= vector_dedup.FEW).sum() >= 20
+    counts = spark.createDataFrame([(i, 299) for i in range(300)], "id long, links long")  # every lone pair is lost
+    assert vector_dedup.measured_recall(counts, links) == 0
+    nothing = vector_dedup.true_links(first.where("id >= 300 and id < 340"), 0.95, 10)
+    assert len(nothing[0]) == 0 and nothing[1]
+
+
 def test_shards_are_exact_and_order_is_random(spark):
     rows = spark.range(1001).select(F.when(F.col("id") > 3, F.col("id")).alias("doc_id"), F.lit(1).alias("slot")).repartition(7)
     found = sharding.shuffle_into_shards(rows, 8).toPandas()
