@@ -4,7 +4,9 @@ A long unbroken string is tested within the encoding its characters suggest. How
 it uses the alphabet (chi-squared) is held against what ordinary writing of that length
 would show, which gives the chance that writing looks so even; strings whose order is not
 random (a runs test above and below the middle of the alphabet, and the correlation of
-neighbours) are let go. The chances of all strings of the corpus, by length class, then go
+neighbours) are let go. Sixteen characters are too few for that: writing uses them almost as
+evenly as chance does. There it counts how unlikely writing is to keep to the letters A to F,
+and strings less even than random ones are let go. The chances of all strings of the corpus, by length class, then go
 through the Benjamini-Hochberg procedure, so that about ``rate`` of what is reported in a
 class may be false.
 """
@@ -30,6 +32,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 # How often two, or three, letters drawn from ordinary writing in European languages agree.
 TWO_AGREE, THREE_AGREE = 0.065, 0.0055
+A_TO_F = 0.36  # how often a letter of such writing is one of the six in hexadecimal strings
 ENCODINGS = tuple((re.compile(f"{pattern}+"), alphabet) for pattern, alphabet in (
     ("[0-9]", ""), ("[0-9a-f]", "0123456789abcdef"), ("[0-9A-F]", "0123456789ABCDEF"), ("[A-Z2-7]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("[a-z0-9]", "0123456789abcdefghijklmnopqrstuvwxyz"),
@@ -39,7 +42,7 @@ _SPAN = "kind int, start int, end int"
 
 
 def log_chance_ordinary(string: str) -> float:
-    """Log 10 of the chance that ordinary writing of this length uses its alphabet as evenly; 0 if the order is not random."""
+    """Log 10 of the chance that ordinary writing of this length uses its alphabet as evenly, or keeps to hexadecimal letters; 0 if the order is not random."""
     alphabet = next(a for pattern, a in ENCODINGS if pattern.fullmatch(string))
     n, k = len(string), len(alphabet)
     if not k or not re.search("[0-9]", string) or not re.search("[A-Za-z]", string):
@@ -55,6 +58,8 @@ def log_chance_ordinary(string: str) -> float:
     together = sum((a - mean) * (b - mean) for a, b in zip(places, places[1:])) / max(sum((p - mean) ** 2 for p in places), 1e-9)
     if abs(runs - usual) > 3.3 * spread or abs(together) * sqrt(n) > 3.3:
         return 0.0
+    if k == 16:
+        return sum(map(str.isalpha, string)) * log10(A_TO_F) if chi <= k - 1 + 3.3 * sqrt(2 * (k - 1)) else 0.0
     expected = k * (1 - TWO_AGREE) + n * (k * TWO_AGREE - 1)
     deviation = sqrt(4 * n * k * k * (THREE_AGREE - TWO_AGREE**2) + 2 * k)
     return log10(max(erfc((expected - chi) / deviation / sqrt(2)) / 2, 1e-300))
