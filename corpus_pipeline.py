@@ -9,14 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import jaccard_join, packing, queries, secrets, substring_dedup
+from tablewash.llm import jaccard_join, language_id, packing, queries, secrets, substring_dedup
 from tablewash.llm.row_keys import with_row_keys
 from tablewash.workspace import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or no language more likely than not."""
-    return queries.with_languages(docs, docs).where("lang_pred != 'und' and score >= 0.5").select(docs.columns)
+    """Drop documents without a recognisable language: no letters, or no language more likely than not.
+
+    Where the labels teach no language, only texts without letters go.
+    """
+    vocabulary, languages, chances = queries.learned_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.identify(docs, vocabulary, languages, chances).where("lang_pred != 'und' and score >= 0.5").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

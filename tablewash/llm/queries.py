@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,16 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def with_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def learned_languages(labelled: DataFrame) -> tuple[list[str], list[str], np.ndarray]:
+    """The vocabulary, the languages (none without labels) and their piece probabilities."""
     vocabulary = language_id.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    languages, chances = language_id.train(labelled.where(~held_out()).select("doc_id", "text", "lang"), vocabulary)
-    return language_id.identify(docs, vocabulary, languages, chances)
+    return vocabulary, *language_id.train(labelled.where(~held_out()).select("doc_id", "text", "lang"), vocabulary)
 
 
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
     docs = read(spark, tables, "documents")
-    return with_languages(docs.select("doc_id", "text"), docs).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return language_id.identify(docs.select("doc_id", "text"), *learned_languages(docs)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
