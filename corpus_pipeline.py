@@ -26,7 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates, also where rows share a ``doc_id``."""
+    """Keep the first document of every group of near duplicates, also where rows share a ``doc_id`` or have none."""
     keyed = with_row_keys(docs, "doc_id", "row key")
     groups = jaccard_join.near_duplicates(keyed, id_col="row key")
     return keyed.join(groups.where("`row key` = component_id").select("row key"), "row key", "left_semi").select(docs.columns)

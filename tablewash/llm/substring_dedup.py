@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     docs, key = docs.drop("n_words", "n_removed"), f"{id_col} key"
     names, fields = docs.columns, [StructField(f.name, StringType()) if f.name == text_col else f for f in docs.schema.fields]
     docs = with_row_keys(docs, id_col, key)
-    plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text_col).alias("text"))
+    plain = docs.where(F.col(id_col).isNotNull()).select(F.col(key).alias("id"), F.col(text_col).alias("text"))
     runs = repeated_runs(plain, window)
     searched = searched_windows(plain, runs, window).groupBy("id").agg(F.collect_list("run").alias("more"))
     none = F.array().cast("array<long>")
