@@ -3,14 +3,17 @@
 A text's lattice holds every piece at every place. A forward Viterbi pass gives the best
 score up to each place; as exact estimates these lead a backward A-star search straight to
 the best segmentation, then the second best and so on. Pieces never reach from one word into
-the next, so each word is searched once and the words' results are put together.
+the next, so each word is searched once and the words' results are put together. Very long
+strings without a space take a single forward pass that keeps several ways to each place.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections import deque
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from tablewash.llm.lattice import LETTER, Lattice
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 MOST_WORDS = 300_000  # whose segmentations are remembered at once
-LONGEST_UNIT = 200  # characters; longer ones are cut, and no piece reaches over a cut
+MOST_IDS = 20 * MOST_WORDS  # of remembered segmentations
+LONGEST_UNIT = 200  # characters; longer ones are taken one by one in a forward pass
 
 
 class Pieces:
@@ -45,15 +49,37 @@ class Pieces:
         self.text, self.text_sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
         self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
 
+    def ending(self, unit: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
+        """Start, ids and score of every piece of a unit that ends at a place."""
+        here = [(end - size, (i,), self.scores[i]) for size in range(1, min(end, self.longest) + 1) if (i := self.numbers.get(unit[end - size : end])) is not None]
+        if not here or here[0][0] != end - 1:
+            ids = tuple(self.bytes[b] for b in unit[end - 1].encode())
+            here.append((end - 1, ids, self.byte_score * len(ids)))
+        return here
+
+    def best_of_long(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """What ``best`` gives, in time that grows with the length only: the ``n`` best ways to each of the last places are carried along."""
+        ways: deque[list[tuple[float, tuple]]] = deque([[(0.0, ())]], maxlen=self.longest)
+        for end in range(1, len(unit) + 1):
+            here = [(before + score, (ids, way)) for start, ids, score in self.ending(unit, end) for before, way in ways[start - end]]
+            ways.append(heapq.nlargest(n, here, key=itemgetter(0)))
+        found = []
+        for score, way in ways[-1]:
+            parts = []
+            while way:
+                ids, way = way
+                parts.append(ids)
+            found.append((score, tuple(i for ids in reversed(parts) for i in ids)))
+        return found
+
     def best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a unit, or all, as (score, ids); equal scores in a fixed order."""
+        if len(unit) > LONGEST_UNIT:
+            return self.best_of_long(unit, n)
         arcs: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
         ahead = [0.0]
         for end in range(1, len(unit) + 1):
-            here = [(end - size, (i,), self.scores[i]) for size in range(1, min(end, self.longest) + 1) if (i := self.numbers.get(unit[end - size : end])) is not None]
-            if not here or here[0][0] != end - 1:
-                ids = tuple(self.bytes[b] for b in unit[end - 1].encode())
-                here.append((end - 1, ids, self.byte_score * len(ids)))
+            here = self.ending(unit, end)
             arcs.append(here)
             ahead.append(max(ahead[start] + score for start, _, score in here))
         queue, found = [(-ahead[-1], (), len(unit), 0.0)], []
@@ -81,8 +107,7 @@ def units_of(text: str) -> Iterator[list[str]]:
         to = min(at + PIECE, len(text))
         while to < len(text) and (text[to] != SPACE or text[to - 1] == SPACE):
             to += 1
-        found = UNITS.findall(text[at:to])
-        yield [u[k : k + LONGEST_UNIT] for u in found for k in range(0, len(u), LONGEST_UNIT)] if max(map(len, found)) > LONGEST_UNIT else found
+        yield UNITS.findall(text[at:to])
         at = to
 
 
@@ -107,13 +132,22 @@ class Segmenter:
     def learn(self) -> None:
         units, self.codes.fresh = self.codes.fresh, []
         starts, sizes, scores, losses = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64), np.zeros(len(units)), np.zeros(len(units))
-        for places, found, lengths in self.lattice.blocks(units):
+
+        def search(place: int) -> None:
+            best = self.pieces.best(units[place], 2)
+            starts[place], sizes[place], scores[place] = self.ids.size, len(best[0][1]), best[0][0]
+            losses[place] = best[0][0] - best[1][0] if len(best) > 1 else np.inf
+            self.ids.add(np.array(best[0][1], np.int32))
+
+        long = np.fromiter(map(len, units), np.int64, len(units)) > LONGEST_UNIT
+        for place in np.flatnonzero(long).tolist():
+            search(place)
+        short = np.flatnonzero(~long)
+        for places, found, lengths in self.lattice.blocks([units[k] for k in short.tolist()]):
+            places = short[places]
             plain = ~(found[:, :, 1] == LETTER).any(1)
             for place in places[~plain].tolist():  # characters without a piece are rare
-                best = self.pieces.best(units[place], 2)
-                starts[place], sizes[place], scores[place] = self.ids.size, len(best[0][1]), best[0][0]
-                losses[place] = best[0][0] - best[1][0] if len(best) > 1 else np.inf
-                self.ids.add(np.array(best[0][1], np.int32))
+                search(place)
             places = places[plain]
             scores[places], losses[places], steps, path = best_paths(found[plain], lengths[plain], self.piece_scores)
             starts[places], sizes[places] = self.ids.size + np.cumsum(steps) - steps, steps
@@ -132,7 +166,7 @@ class Segmenter:
 
     def segment(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
         """The best segmentations of each text, best first, as (score, ids)."""
-        if len(self.codes) > MOST_WORDS:
+        if len(self.codes) > MOST_WORDS or self.ids.size > MOST_IDS:
             self.clear()
         coded = [np.concatenate([self.codes.of([]), *map(self.codes.of, units_of(text))]) for text in texts]
         self.learn()
