@@ -12,7 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm import jaccard_join, knn_join, language_id, packing, secrets, segmentation, sharding, substring_dedup, url_filter, vector_dedup
+from tablewash.llm import (
+    byte_pairs, jaccard_join, knn_join, language_id, packing, secrets, segmentation, sharding, spelling, substring_dedup, url_filter, vector_dedup, whitening,
+)
 
 URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
@@ -98,3 +100,40 @@ def segmented_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The three best segmentations of every document into pieces: their scores, lengths and digests."""
     found = segmentation.best_segmentations(read(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "exact")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the eight directions of largest variance, in standard deviations from the mean.
+
+    ``deviation`` is the squared distance from the mean, times the square of the number of vectors (null
+    beyond 64 bits); ``identity_error`` tells how far the result's covariance is from the identity.
+    """
+    rows = read(spark, tables, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("x")).where("x is not null")
+    fitted = whitening.fit_whitening(rows, "x")
+    if fitted is None:
+        return rows.select("vec_id", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double"))])
+    whitened = fitted.whiten(rows, "x", most=8).where("whitened is not null")
+    wide = lambda c: c.cast("decimal(19,0)")
+    away = F.zip_with("x", F.lit(fitted.sums), lambda x, s: wide(x * fitted.n - s) * wide(x * fitted.n - s))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("long")
+    places = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.element_at(F.lit([float(v) for v in fitted.variances[:8] / fitted.total]), F.col("place") + 1)
+    return places.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte-level token ids of every document, as count and digest, and the digest of what they decode to."""
+    file = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(read(spark, tables, "documents"), file)
+    return byte_pairs.decode(encoded, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Every common word of the documents, of which about one in 97 loses a letter first, with the form it is a variant of."""
+    return spelling.group_variants(spelling.count_words(read(spark, tables, "documents"), respell=spelling.planted_typos()))
