@@ -5,8 +5,8 @@ rarest first. A word's prefix is its three first grams in that order, with all t
 the third, and its pivots are two grams of the prefix that share no letter, the rarest such two. A
 single change spoils one pivot at most, and the other one is in the prefix of the changed word,
 if that prefix reaches as far; otherwise the same holds with the words exchanged. So pivots
-are looked up among prefixes, at the places and lengths that one change allows, and only words
-found in this way are compared.
+are looked up among prefixes, at the places and lengths that one change allows and together with
+the half of the word that the change leaves alone. Only words found in this way are compared.
 """
 
 from __future__ import annotations
@@ -131,16 +131,19 @@ def similar_words(words: DataFrame) -> DataFrame:
     path = new_run_dir(words.sparkSession, "grams")
     words.select("word").mapInPandas(keys, "word string, reach long, pivots array<int>, prefix array<int>").write.parquet(path)
     keyed = words.sparkSession.read.parquet(path)
-    gram = lambda place: F.substring("word", F.col(place) + 1, F.lit(2)).alias("gram")
-    held = keyed.select(F.col("word").alias("b"), F.col("reach").alias("reach_b"), F.explode("prefix").alias("place"), "word").select(
-        "b", "reach_b", gram("place"), "place", F.length("b").alias("size")
-    )
-    # One change: a letter more or less moves what stands behind it by one place, a replaced one moves nothing.
-    moves = F.array(*[F.struct(F.lit(p).alias("by"), F.lit(s).alias("longer")) for p, s in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))])
+    # The change lies on one side of the pivot, so the word up to the gram's end or from its start on stays as it is.
+    half = lambda place: F.when(F.col("left"), F.substring("word", F.lit(1), F.col(place) + 2)).otherwise(F.substr("word", F.col(place) + 1)).alias("half")
+    held = keyed.select("word", "reach", F.explode("prefix").alias("place"), F.array(F.lit(True), F.lit(False)).alias("sides")).select(
+        "word", "reach", "place", F.explode("sides").alias("left")
+    ).select(F.col("word").alias("b"), F.col("reach").alias("reach_b"), "left", half("place"), "place", F.length("word").alias("size"))
+    # A letter more or less on the left moves the pivot by one place; a replaced one moves nothing.
+    moves = F.array(*[
+        F.struct(F.lit(left).alias("left"), F.lit(0 if left else longer).alias("by"), F.lit(longer).alias("longer")) for left in (True, False) for longer in (-1, 0, 1)
+    ])
     sought = keyed.select("word", "reach", F.explode("pivots").alias("pivot")).select("word", "reach", "pivot", F.inline(moves)).select(
-        F.col("word").alias("a"), F.col("reach").alias("reach_a"), gram("pivot"), (F.col("pivot") + F.col("by")).alias("place"), (F.length("word") + F.col("longer")).alias("size")
+        F.col("word").alias("a"), F.col("reach").alias("reach_a"), "left", half("pivot"), (F.col("pivot") + F.col("by")).alias("place"), (F.length("word") + F.col("longer")).alias("size")
     )
-    met = sought.join(held, ["gram", "place", "size"]).where((F.col("reach_a") <= F.col("reach_b")) & (F.levenshtein("a", "b", 1) == 1))
+    met = sought.join(held, ["left", "half", "place", "size"]).where((F.col("reach_a") <= F.col("reach_b")) & (F.levenshtein("a", "b", 1) == 1))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
