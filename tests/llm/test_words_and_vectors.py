@@ -58,7 +58,7 @@ def test_every_white_space_splits_alike_and_long_texts_in_pieces(ranks_file, mon
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     text = "".join(f"a{chr(c)}b {chr(c)}{chr(c)}1" for c in [*range(0x20, 0x100), *range(0x2000, 0x2070), 0x1C, 0x85, 0x3000, 0xFEFF])
     monkeypatch.setattr(byte_pairs, "PIECE", 50)
-    assert byte_pairs.Encoder(ranks).encode(text).tolist() == plain.encode_ordinary(text)
+    assert byte_pairs.Encoder(ranks).encode([text])[1].tolist() == plain.encode_ordinary(text)
 
 
 def test_encoding_keeps_null_ids_and_decodes_null(spark, ranks_file):
