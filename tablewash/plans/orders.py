@@ -34,7 +34,7 @@ from tablewash.functions.numbers import round_half_up, to_double_plain, to_int_t
 from tablewash.functions.rules import Rule, first_failing_stage, order_rules
 from tablewash.functions.text import lower_case, null_if_token, strip_spaces, title_case
 from tablewash.operators.normalize import drop_exact_duplicates, run_timestamp
-from tablewash.spec import CLEAN_COLUMNS, DATA_COLUMNS, PIPELINE_VERSION, STAGES, data_columns
+from tablewash.spec import CLEAN_COLUMNS, COPIES, DATA_COLUMNS, NORMALIZED, PIPELINE_VERSION, STAGE, STAGES, data_columns
 
 NAME_COLUMNS = ("customer_name", "country")
 CODE_COLUMNS = ("email", "status")
@@ -108,25 +108,22 @@ RULE_NAMES = (
     f"{PRICE_COLUMN}_invalid",
 )
 
-_TMP = "_norm_"
-
-
 def with_normalized(df: DataFrame, typed: bool = True) -> DataFrame:
-    """Add the normalised value of every data column as ``_norm_<column>``."""
-    return normalize_orders(df, data_columns(df.columns), typed, prefix=_TMP)
+    """Add the normalised value of every data column as ``NORMALIZED`` and the column's name."""
+    return normalize_orders(df, data_columns(df.columns), typed, prefix=NORMALIZED)
 
 
 def drop_normalized(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(_TMP)])
+    return df.drop(*[c for c in df.columns if c.startswith(NORMALIZED)])
 
 
 def stage_expression() -> Column:
     """First failing stage among 'mandatory', 'email', 'numeric' of a row
-    carrying ``_norm_`` columns; null when the row is clean."""
-    return first_failing_stage(rules(_TMP), STAGES[1:])
+    carrying normalised columns; null when the row is clean."""
+    return first_failing_stage(rules(NORMALIZED), STAGES[1:])
 
 
-def with_stage(df: DataFrame, out: str = "stage") -> DataFrame:
+def with_stage(df: DataFrame, out: str = STAGE) -> DataFrame:
     """Add the first failing stage of each (already de-duplicated) raw row, keeping raw values."""
     return drop_normalized(with_normalized(df).withColumn(out, stage_expression()))
 
@@ -134,7 +131,7 @@ def with_stage(df: DataFrame, out: str = "stage") -> DataFrame:
 def with_rule_flags(df: DataFrame) -> DataFrame:
     """Add one boolean column per rule (true = broken), keeping raw values."""
     flags = {
-        name: F.coalesce(r.broken, F.lit(False)) for name, r in zip(RULE_NAMES, rules(_TMP), strict=True)
+        name: F.coalesce(r.broken, F.lit(False)) for name, r in zip(RULE_NAMES, rules(NORMALIZED), strict=True)
     }
     return drop_normalized(with_normalized(df).withColumns(flags))
 
@@ -145,8 +142,8 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 
 
 def counted_rows(raw: DataFrame, *extra: Column) -> DataFrame:
-    """Stage 1 keeping the group size as ``copies`` (plus any ``extra`` aggregates)."""
-    return raw.groupBy(*data_columns(raw.columns)).agg(F.count(F.lit(1)).alias("copies"), *extra)
+    """Stage 1 keeping the group size as ``COPIES`` (plus any ``extra`` aggregates)."""
+    return raw.groupBy(*data_columns(raw.columns)).agg(F.count(F.lit(1)).alias(COPIES), *extra)
 
 
 def finish(
@@ -185,15 +182,15 @@ def clean_rows(groups: DataFrame) -> DataFrame:
     """Stages 2-7 on de-duplicated raw rows (``counted_rows`` output): normalised,
     typed rows that pass every rule.
 
-    The rule check is tied to the group's ``copies`` count, an aggregate
+    The rule check is tied to the group's count, an aggregate
     result, so Catalyst keeps it above the de-duplicating aggregate: the rules
     run once per distinct row in the parallel stage after the shuffle rather
     than once per raw row in the scan.
     """
     columns = data_columns(groups.columns)
-    normalized = normalize_orders(groups.select(*columns, "copies"), columns)
-    kept = F.coalesce(F.when(F.col("copies") > 0, passes_rules()), F.lit(False))
-    return normalized.filter(kept).drop("copies")
+    normalized = normalize_orders(groups.select(*columns, COPIES), columns)
+    kept = F.coalesce(F.when(F.col(COPIES) > 0, passes_rules()), F.lit(False))
+    return normalized.filter(kept).drop(COPIES)
 
 
 def clean_orders(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewash.sources.raw import CSV_WRITE_OPTIONS, read_raw_csv
+from tablewash.workspace import shared_root
+
 # Candidate types of a discovered text column, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "boolean", "string")
 
@@ -69,15 +72,13 @@ def schema_definition(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def infer_schema(spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None, partitions: Sequence[str] = ()) -> DataFrame:
     """Columns and types of the files at ``path`` as Spark reads them.
 
-    For CSV the types come from :func:`infer_column_types` over the text; for
-    self-describing formats from the file schema. Partition columns named in
+    For CSV the columns are those of all files' headers, and the types come from
+    :func:`infer_column_types` over the text; for self-describing formats from the file schema. Partition columns named in
     ``partitions`` are text whatever their values look like.
     """
-    reader = spark.read.options(**(options or {}))
     if fmt == "csv":
-        df = reader.options(header="true", inferSchema="false", recursiveFileLookup="true").csv(path)
-        return infer_column_types(df)
-    found = reader.format(fmt).load(path).schema
+        return infer_column_types(read_raw_csv(spark, path, options=options))
+    found = spark.read.options(**(options or {})).format(fmt).load(path).schema
     return schema_definition(spark, T.StructType([T.StructField(f.name, T.StringType()) if f.name in partitions else f for f in found]))
 
 
@@ -208,16 +209,31 @@ def stored_tables(catalog_columns: DataFrame, database: str) -> DataFrame:
     )
 
 
+def as_csv_values(df: DataFrame) -> DataFrame:
+    """Columns that CSV can't hold (arrays, maps, structs) as JSON, and untyped nulls as text."""
+    names = [f"c{i}" for i in range(len(df.columns))]  # two columns of a result may have one name
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    values = [
+        F.to_json(name) if isinstance(f.dataType, nested) else F.col(name).cast("string") if isinstance(f.dataType, T.NullType) else F.col(name)
+        for name, f in zip(names, df.schema)
+    ]
+    return df.toDF(*names).select(*values).toDF(*df.columns)
+
+
 def run_sql(spark: SparkSession, sql: str, database: str, output: str | None = None) -> DataFrame:
     """Run ``sql`` with ``database`` as the current database; save the result as
-    CSV with a header at ``output`` when given. Errors raise."""
+    CSV with a header at ``output`` when given. Errors raise.
+
+    The statement runs once: its typed result is checkpointed, and the CSV files are written
+    from that copy. What is returned is the copy, since CSV can't tell an empty text from null."""
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         result = spark.sql(sql)
-        if output is not None:  # the statement runs once; the caller reads what was saved
-            result.write.mode("overwrite").option("header", "true").csv(output)
-            result = spark.read.schema(result.schema).option("header", "true").csv(output)
+        if output is not None:
+            shared_root(spark)
+            result = result.checkpoint()
+            as_csv_values(result).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(output)
     finally:
         spark.catalog.setCurrentDatabase(previous)
     return result

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewash.sources.raw import NAMED_SCHEMA, OTHERS
 from tablewash.spec import CLEAN_SCHEMA, PARTITION_COLUMN
 
 
+# The incrementally grown table, which also holds a map of the columns that only some files have.
+GROWN_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields[:-1], NAMED_SCHEMA[OTHERS], CLEAN_SCHEMA.fields[-1]])
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -40,6 +45,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType = CLEA
     return spark.read.schema(schema).parquet(path)
 
 
+def read_grown(spark: SparkSession, path: str) -> DataFrame:
+    """The incrementally grown table with a column for everything its files had, as the batch job stores it."""
+    rows = read_partitioned(spark, path, GROWN_SCHEMA)
+    names = sorted(r[0] for r in rows.select(F.explode(F.map_keys(OTHERS))).distinct().collect())
+    usual = CLEAN_SCHEMA.names
+    return rows.select(*usual[:9], *[F.col(OTHERS)[name].alias(name) for name in names if name not in usual], *usual[9:])
+
+
 def read_partition(
     spark: SparkSession, path: str, value: str, by: str = PARTITION_COLUMN, schema: T.StructType = CLEAN_SCHEMA
 ) -> DataFrame:

@@ -45,13 +45,17 @@ CLEAN_COLUMNS = (
 
 PARTITION_COLUMN = "status"
 
-# Columns that the steps add to raw rows; everything else in a raw table is data.
-_ADDED = (SOURCE_COLUMN, "copies", "keeper", "stage")
+# Columns that the steps add to raw rows begin with a control character, which no header has;
+# everything else in a raw table is data.
+_ADDED = "\x1f"
+COPIES, KEEPER, STAGE = f"{_ADDED}copies", f"{_ADDED}keeper", f"{_ADDED}stage"
+NORMALIZED = f"{_ADDED}norm_"  # before the name of the column it is made of
 
 
 def data_columns(columns: Iterable[str]) -> list[str]:
     """The data columns of a raw table: the ten usual ones as far as present, and any others."""
-    return [c for c in columns if c not in _ADDED and not c.startswith("_norm_")]
+    return [c for c in columns if c != SOURCE_COLUMN and not c.startswith(_ADDED)]
+
 
 _CLEAN_TYPES = {"quantity": T.IntegerType(), "unit_price": T.DoubleType(), "order_total": T.DoubleType()}
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewash.sources.partitioned import read_partitioned, write_partitioned
-from tablewash.spec import CLEAN_SCHEMA
+from tablewash.sources.partitioned import GROWN_SCHEMA, read_partitioned, write_partitioned
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, checkpoint: str) -> None:
@@ -27,7 +26,7 @@ def compact_table(spark: SparkSession, src: str, dst: str, checkpoint: str) -> N
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         write_partitioned(rows, f"{dst}/run={run}")
 
-    added = spark.readStream.schema(CLEAN_SCHEMA).option("maxFileAge", "36500d").parquet(src)
+    added = spark.readStream.schema(GROWN_SCHEMA).option("maxFileAge", "36500d").parquet(src)
     writer = added.writeStream.foreachBatch(rewrite).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 

@@ -7,6 +7,8 @@ from that state after each run; nothing else keeps the totals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,41 +16,38 @@ from pyspark.sql import types as T
 from tablewash.functions.numbers import round_half_up
 from tablewash.operators.quality import funnel_rows
 from tablewash.plans.orders import stage_expression, with_normalized
-from tablewash.streaming.clean_on_arrival import arrival_stream, clean_arrivals, distinct_arrivals
+from tablewash.sources.raw import OTHERS
+from tablewash.streaming.clean_on_arrival import clean_arrivals, distinct_arrivals, on_arrival
+from tablewash.workspace import path_exists
 
 
-def _run_complete(aggregated: DataFrame, checkpoint: str, *columns: str) -> DataFrame:
-    """Catch up with the arrivals; then the state's keys and totals, named ``columns``."""
-    query = (
-        aggregated.writeStream.format("noop")
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    state = aggregated.sparkSession.read.format("statestore").option("operatorId", 0).load(checkpoint)
+def _totals(spark: SparkSession, src: str, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Catch up with the arrivals; then the state's keys and totals in the columns of ``schema``, none if no file has arrived yet."""
+    on_arrival(spark, src, checkpoint, lambda rows: aggregate(rows).writeStream.format("noop").outputMode("update"))
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, f"{checkpoint}/rows/state"):
+        return empty
+    state = spark.read.format("statestore").option("operatorId", 0).load(f"{checkpoint}/rows")
     # Two sums have the same name in the state, so the totals get names by their place.
     places = T.StructType([T.StructField(f"total{i}", f.dataType) for i, f in enumerate(state.schema["value"].dataType)])
-    return state.withColumn("value", F.col("value").cast(places)).select("key.*", "value.*").toDF(*columns)
+    return state.withColumn("value", F.col("value").cast(places)).select("key.*", "value.*").toDF(*empty.columns)
 
 
 def running_revenue_by_status(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """Orders and unrounded revenue per status, kept in state; rounded only when read."""
-    clean = clean_arrivals(distinct_arrivals(arrival_stream(spark, src)))
     # Amounts add up exactly as decimals; those that aren't decimals (NaN, infinite, huge) as doubles.
     exact = F.col("order_total").try_cast("decimal(28,2)")
     rest = F.when(exact.isNull(), F.col("order_total"))
-    totals = clean.groupBy("status").agg(F.count(F.lit(1)), F.sum(F.coalesce(exact, F.lit(0).cast("decimal(28,2)"))), F.sum(F.coalesce(rest, F.lit(0.0))))
-    result = _run_complete(totals, checkpoint, "status", "orders", "exact", "exact_empty", "rest")
+    sums = F.sum(F.coalesce(exact, F.lit(0).cast("decimal(28,2)"))), F.sum(F.coalesce(rest, F.lit(0.0)))
+    totals = lambda rows: clean_arrivals(distinct_arrivals(rows)).groupBy("status").agg(F.count(F.lit(1)), *sums)
+    result = _totals(spark, src, checkpoint, totals, "status string, orders long, exact decimal(38,2), exact_empty boolean, rest double")
     return result.select("status", "orders", round_half_up(F.col("exact").cast("double") + F.col("rest"), 2).alias("revenue"))
 
 
 def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """Clean orders per country, kept in state."""
-    clean = clean_arrivals(distinct_arrivals(arrival_stream(spark, src)))
-    counts = clean.groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
-    return _run_complete(counts, checkpoint, "country", "orders")
+    counts = lambda rows: clean_arrivals(distinct_arrivals(rows)).groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
+    return _totals(spark, src, checkpoint, counts, "country string, orders long")
 
 
 def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
@@ -58,11 +57,13 @@ def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str) -> Da
     state) count under their first failing stage, or 'clean'. Both branches
     read the same source, so each micro-batch counts the same files in both.
     """
-    arrivals = arrival_stream(spark, src)
-    raw = arrivals.select(F.lit("raw").alias("kind"))
-    staged = with_normalized(distinct_arrivals(arrivals)).withColumn("stage", stage_expression())
-    kinds = raw.unionByName(staged.select(F.coalesce("stage", F.lit("clean")).alias("kind")))
-    counts_by_kind = _run_complete(kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("rows")), checkpoint, "kind", "rows")
+
+    def kinds(arrivals: DataFrame) -> DataFrame:
+        raw = arrivals.select(F.lit("raw").alias("kind"))
+        staged = with_normalized(distinct_arrivals(arrivals).drop(OTHERS)).select(F.coalesce(stage_expression(), F.lit("clean")).alias("kind"))
+        return raw.unionByName(staged).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+
+    counts_by_kind = _totals(spark, src, checkpoint, kinds, "kind string, rows long")
     rows = F.col("rows")
     counts = counts_by_kind.agg(
         F.sum(F.when(F.col("kind") == "raw", rows)).alias("raw_rows"),

@@ -75,3 +75,26 @@ def test_partition_column_is_text(spark, tmp_path):
     assert found == {"x": "string", "status": "string"}
     lines = spark.createDataFrame([("5\n", "true\n", "1.5\n")], "a string, b string, c string")
     assert {r.data_type for r in C.infer_column_types(lines).collect()} == {"string"}
+
+
+def test_saved_results_come_back_unchanged(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_results")
+    statement = "SELECT ' a ' AS x, 'two\\nlines' AS x, '' AS z, 7 AS n, array(1, 2) AS list, CAST(NULL AS STRING) AS gone, NULL AS void"
+    result = C.run_sql(spark, statement, "test_results", str(tmp_path / "saved"))
+    assert [tuple(r) for r in result.collect()] == [(" a ", "two\nlines", "", 7, [1, 2], None, None)]
+    saved = spark.read.options(header="true", multiLine="true").csv(str(tmp_path / "saved")).collect()
+    assert [tuple(r)[:2] + tuple(r)[3:5] for r in saved] == [(" a ", "two\nlines", "7", "[1,2]")]
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_tables_over_files_with_other_headers_bind_by_name(spark, tmp_path):
+    prefix = str(tmp_path / "raw" / "mixed") + "/"
+    # Made-up counts whose columns change places.
+    _csv(prefix + "a.csv", "crate,weight\nC1,5\n")
+    _csv(prefix + "b.csv", "weight,crate,lid\n70,C2,true\n")
+    found = {r.column_name: r.data_type for r in C.infer_schema(spark, prefix, "csv").collect()}
+    assert found == {"crate": "string", "weight": "int", "lid": "boolean"}
+    stored = spark.createDataFrame([(1, "seal", "string")], C.DEFINITION_SCHEMA)
+    crawl = crawl_raw(spark, prefix, stored, "test_mixed", new_run_dir(spark, "test-mixed"))
+    rows = spark.table(crawl.table_name).select("crate", "weight", "lid", "seal").collect()
+    assert sorted(map(tuple, rows)) == [("C1", 5, None, None), ("C2", 70, True, None)]

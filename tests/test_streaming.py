@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablewash.plans.orders import clean_orders
 from tablewash.sources.partitioned import read_partitioned
 from tablewash.sources.raw import read_raw_csv
-from tablewash.streaming.clean_on_arrival import arrived_files, clean_on_arrival_incremental
+from tablewash.streaming.clean_on_arrival import clean_on_arrival_incremental
 from tablewash.streaming.running import running_quality_funnel
 
 HEADER = "order_id,customer_name,email,order_date,product,quantity,unit_price,country,status,notes\n"
@@ -20,10 +20,10 @@ FIRST = [
 SECOND = [FIRST[0], "T4,Iris Cole,iris@hill.example,Feb 20 2023,Bobbin,15,1.10,Malta,sent,fragile\n"]
 
 
-def _write(path, lines, stamp):
+def _write(path, lines, stamp, header=HEADER):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as f:
-        f.write(HEADER + "".join(lines))
+        f.write(header + "".join(lines))
     os.utime(path, (stamp, stamp))
 
 
@@ -43,15 +43,36 @@ def test_incremental_equals_batch_across_restart(spark, tmp_path):
     assert streamed.filter(F.col("order_id") == "T1").count() == 1
 
 
-def test_arrival_detection_and_running_funnel(spark, tmp_path):
-    src = str(tmp_path / "raw" / "orders")
-    ckpt = str(tmp_path / "ckpt")
+def test_files_with_other_headers_equal_the_batch_job(spark, tmp_path):
+    from tablewash.plans.job import run_cleansing_job
+    from tablewash.sources.partitioned import read_grown
+
+    src, dst, ckpt = (str(tmp_path / name) for name in ("raw", "clean", "ckpt"))
     _write(f"{src}/a.csv", FIRST, 1_700_000_000)
-    assert arrived_files(spark, src, ckpt) == 1
-    assert arrived_files(spark, src, ckpt) == 1
+    # Made-up lines: the usual columns in another order with two more, the same row once more, and a file without notes.
+    usual = HEADER.strip().split(",")
+    turned = [",".join([" web ", *reversed(line.strip("\n").replace(", ", ",").split(",")), "east"]) + "\n" for line in SECOND]
+    _write(f"{src}/b [2].csv", [*turned, turned[0], turned[1].replace(" web ", "NULL")], 1_700_000_001, ",".join(["stage", *reversed(usual), "copies"]) + "\n")
+    _write(f"{src}/c.csv", [line.rsplit(",", 1)[0] + "\n" for line in SECOND], 1_700_000_002, ",".join(usual[:-1]) + "\n")
+    clean_on_arrival_incremental(spark, src, dst, ckpt)
+    streamed = read_grown(spark, dst)
+    batch = run_cleansing_job(spark, src, str(tmp_path / "batch"), database=None).table
+    assert sorted(streamed.columns) == sorted(batch.columns) and {"stage", "copies"} < set(batch.columns)
+    rows = lambda df: sorted((tuple(r) for r in df.select(*sorted(set(batch.columns) - {"cleaned_at"})).collect()), key=repr)
+    assert rows(streamed) == rows(batch) and batch.where("stage = 'web' and copies = 'east'").count() == 2
+
+
+def test_running_totals_before_and_after_arrivals(spark, tmp_path):
+    from tablewash.streaming.running import running_orders_by_country, running_revenue_by_status
+
+    src, fckpt = str(tmp_path / "raw" / "orders"), str(tmp_path / "fckpt")
+    os.makedirs(src)
+    assert running_orders_by_country(spark, src, str(tmp_path / "c")).count() == 0
+    assert running_revenue_by_status(spark, src, str(tmp_path / "r")).columns == ["status", "orders", "revenue"]
+    assert {r.rows_in for r in running_quality_funnel(spark, src, fckpt).collect()} == {0}
+    _write(f"{src}/a.csv", FIRST, 1_700_000_000)
+    running_quality_funnel(spark, src, fckpt)
     _write(f"{src}/b.csv", SECOND, 1_700_000_100)
-    assert arrived_files(spark, src, ckpt) == 2
-    fckpt = str(tmp_path / "fckpt")
     running_quality_funnel(spark, src, fckpt)
     funnel = {r.stage: (r.rows_in, r.rows_dropped) for r in running_quality_funnel(spark, src, fckpt).collect()}
     assert funnel["duplicates"] == (5, 1) and funnel["mandatory"] == (4, 1) and funnel["numeric"][1] == 0
@@ -73,6 +94,10 @@ def test_refresh_reruns_only_on_new_csv(spark, tmp_path):
     stored = read_partitioned(spark, dst).drop("cleaned_at")
     batch = clean_orders(read_raw_csv(spark, src)).drop("cleaned_at")
     assert sorted(stored.collect()) == sorted(batch.collect())
+    _write(f"{src}/b.csv", [*SECOND, SECOND[1].replace("T4", "T5")], 1_700_000_200)  # the same key, uploaded again
+    assert clean_on_arrival_refresh(spark, src, dst, ckpt, database=None) is not None
+    assert read_partitioned(spark, dst).where("order_id = 'T5'").count() == 1
+    assert clean_on_arrival_refresh(spark, src, dst, ckpt, database=None) is None
 
 
 def test_running_revenue_equals_batch_report(spark, tmp_path):
