@@ -20,9 +20,11 @@ from tablewash.operators import assemble
 from tablewash.operators import normalize as N
 from tablewash.operators import quality as Q
 from tablewash.operators import reports as R
+from tablewash.operators import sales
 from tablewash.operators import validate as V
 from tablewash.plans import orders as O
 from tablewash.plans.job import run_cleansing_job
+from tablewash.plans.second_source import as_order_rows, clean_both_sources
 from tablewash.sources import catalog as C
 from tablewash.sources.partitioned import partition_inventory as inventory_of
 from tablewash.sources.partitioned import read_partition, read_partitioned, write_partitioned as write_table
@@ -289,6 +291,29 @@ def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.sales_cube(clean(spark, base_dir))
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance."""
+    return sales.products_bought_together(clean(spark, base_dir))
+
+
+def reported_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order month's revenue as it was known at the end of every later month."""
+    return sales.reported_revenue(raw_rows(spark, base_dir), A.first_creation(events(spark, base_dir)))
+
+
+def forecast_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units of each product expected in each of the next four weeks."""
+    out, _ = _written(spark, base_dir, "clean_orders")
+    return sales.forecast_demand(read_partitioned(spark, out))
+
+
+def clean_second_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean rows of the order files and of a second sales system in one table."""
+    tables = [read_table(spark, base_dir, name) for name in ("lineitem", "orders", "customer", "nation", "part")]
+    location = new_run_dir(spark, "lake_db")
+    return clean_both_sources(spark, raw_rows(spark, base_dir), as_order_rows(*tables), new_run_dir(spark, "clean_all_orders"), LAKE_DATABASE, location)
+
+
 def assemble_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole orders with their lines, total and contradictions."""
     return assemble.assemble_orders(clean(spark, base_dir))

@@ -399,3 +399,35 @@ ASSEMBLE_ORDERS_SQL = (
     + "], lambda x: x IS NOT NULL) AS conflicts FROM o "
     + " ".join(f"LEFT JOIN {_most_common(c)} USING (order_id)" for c in _HEADER)
 )
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH b AS (SELECT DISTINCT order_id, product FROM ({CLEAN_ROWS_SQL})), e AS (SELECT product, count(*) AS n FROM b GROUP BY product), "
+    "p AS (SELECT x.product AS a, y.product AS b, count(*) AS n FROM b x JOIN b y ON x.order_id = y.order_id AND x.product < y.product GROUP BY ALL) "
+    "SELECT p.a AS product_a, p.b AS product_b, p.n AS orders_together, e.n AS orders_a, f.n AS orders_b, "
+    "p.n * (SELECT count(DISTINCT order_id) FROM b)::DOUBLE / (e.n * f.n) AS lift FROM p JOIN e ON p.a = e.product JOIN e f ON p.b = f.product"
+)
+REPORTED_REVENUE_SQL = (
+    "WITH f AS (SELECT object_key AS source_file, date_trunc('month', min(event_time)) AS known FROM upload_events "
+    "WHERE starts_with(event_name, 'ObjectCreated:') GROUP BY ALL), "
+    f"g AS (SELECT {_DATA}, min(known) AS known FROM raw_orders LEFT JOIN f USING (source_file) GROUP BY ALL), "
+    f"s AS (SELECT *, {_STAGE} AS stage FROM ({_normalized('g', 'known')})), "
+    f"c AS (SELECT order_date[1:7] AS order_month, coalesce(known, max(known) OVER ()) AS known, {_round2('quantity * unit_price')} AS order_total FROM s WHERE stage IS NULL), "
+    "m AS (SELECT order_month, unnest(generate_series(min(known), (SELECT max(known) FROM c), INTERVAL 1 MONTH)) AS report FROM c GROUP BY order_month) "
+    f"SELECT m.order_month, strftime(report, '%Y-%m') AS report_month, count(*)::BIGINT AS lines, {_REVENUE} AS revenue "
+    "FROM m JOIN c ON m.order_month = c.order_month AND c.known <= m.report GROUP BY ALL"
+)
+_SALES_ROWS = (
+    "SELECT l_orderkey::VARCHAR AS order_id, c_name AS customer_name, NULL::VARCHAR AS email, strftime(o_orderdate, '%Y-%m-%d') AS order_date, p_name AS product, "
+    "trunc(l_quantity)::INTEGER AS quantity, l_extendedprice / nullif(l_quantity, 0) AS unit_price, n_name AS country, o_orderstatus AS status, NULL::VARCHAR AS notes "
+    "FROM (SELECT DISTINCT * FROM lineitem) LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN part ON l_partkey = p_partkey "
+    "LEFT JOIN customer ON o_custkey = c_custkey LEFT JOIN (SELECT n_nationkey, min(n_name) AS n_name FROM nation GROUP BY ALL) ON c_nationkey = n_nationkey"
+)
+_SALES_TEXTS = {c: _tidy(c) for c in _DATA.split(", ")} | {
+    "customer_name": _title(_tidy("customer_name")), "country": _title(_tidy("country")), "status": f"lower({_tidy('status')})", "quantity": "quantity", "unit_price": "unit_price"
+}
+# Without the run stamp.
+CLEAN_SECOND_SOURCE_SQL = (
+    f"SELECT *, 'files' AS source FROM ({CLEAN_ROWS_SQL}) UNION ALL SELECT order_id, customer_name, email, order_date, product, quantity, unit_price, country, notes, "
+    f"{_round2('quantity * unit_price')} AS order_total, '1.0.0' AS pipeline_version, NULLIF(status, '') AS status, 'sales_system' AS source "
+    f"FROM (SELECT {', '.join(f'{e} AS {c}' for c, e in _SALES_TEXTS.items())} FROM ({_SALES_ROWS})) WHERE ({_STAGE}) IS NULL"
+)

@@ -36,7 +36,7 @@ def sf001(data_root):
 def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("raw_orders", "upload_events", "catalog_columns"):
+    for t in ("raw_orders", "upload_events", "catalog_columns", "lineitem", "orders", "customer", "nation", "part"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 
