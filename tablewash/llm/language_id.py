@@ -8,13 +8,13 @@ fitted by expectation maximisation on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -22,9 +22,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tablewash.llm.codes import MOST_WORDS, PIECE, Growing, WordCodes
 from tablewash.llm.lattice import Lattice
 
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # vowel signs and accents belong to the letters before them
+_GAP = regex.compile(r"[^\p{L}\p{M}]")
 UNKNOWN = "und"
-LONGEST_WORD = 40  # letters; longer runs are scored in parts of this size
+STEP = 40  # letters that one forward pass goes on before its sums are scaled up again
 _RARE = 1e-7  # probability of a letter that the vocabulary lacks
 
 
@@ -34,31 +35,62 @@ def read_vocabulary(model_file: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if p == p.lower() and re.fullmatch(r"▁?[^\W\d_]+", p)})
+    return sorted({p for p in pieces if p == p.lower() and regex.fullmatch(r"▁?[\p{L}\p{M}]+", p)})
 
 
 def letters_of(text: str | None) -> Iterator[list[str]]:
     """Lower-case words of a text, a bounded piece of it at a time."""
-    for at in range(0, len(text or ""), PIECE):
-        found = WORDS.findall(text[at : at + PIECE].lower())
-        yield [w[k : k + LONGEST_WORD] for w in found for k in range(0, len(w), LONGEST_WORD)] if max(map(len, found), default=0) > LONGEST_WORD else found
+    at, text = 0, text or ""
+    while at < len(text):
+        gap = _GAP.search(text, at + PIECE) if at + PIECE < len(text) else None
+        to = gap.start() if gap else len(text)
+        yield WORDS.findall(text[at:to].lower())
+        at = to
 
 
 def marked(words: list[str]) -> list[str]:
     return ["▁" + word for word in words]
 
 
-def forward(pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Sums over all segmentations of each word's starts: ``[word, end, language]``. ``chances``: by piece plus 2 and language."""
+def forward(pieces: np.ndarray, chances: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+    """Sums over all segmentations of each word's starts: ``[word, end, language]``. ``chances``: by piece plus 2 and language.
+
+    ``known`` has the sums of the first ends, where a pass goes on from an earlier one."""
     sums = np.zeros((*pieces.shape[:2], chances.shape[1]))
     sums[:, 0] = 1
-    for end in range(1, pieces.shape[1]):
+    if known is not None:
+        sums[:, : known.shape[1]] = known
+    for end in range(1 if known is None else known.shape[1], pieces.shape[1]):
         for size in range(1, min(end, pieces.shape[2] - 1) + 1):
             found = np.flatnonzero(pieces[:, end, size])
             sums[found, end] += sums[found, end - size] * chances[pieces[found, end, size]]
     return sums
 
 
+def word_scores(words: list[str], lattice: Lattice, chances: np.ndarray) -> np.ndarray:
+    """Log probabilities ``[word, language]`` of whole words, summed over all segmentations.
+
+    Sums of many factors would vanish, so after every ``STEP`` letters those that later pieces can build on are scaled up."""
+    back, step = lattice.longest, max(STEP, lattice.longest)
+    scores, live, at = np.zeros((len(words), chances.shape[1])), np.arange(len(words)), 0
+    known = np.zeros((len(words), back + 1, chances.shape[1]))
+    while len(live):
+        parts = [words[k][max(at - back, 0) : at + step] for k in live.tolist()]
+        for places, pieces, sizes in lattice.blocks(parts):
+            own, rows = live[places], np.arange(len(places))
+            sums = forward(pieces, chances, known[own] if at else None)
+            for k in range(back + 1):
+                known[own, k] = sums[rows, np.maximum(sizes - back + k, 0)]
+            top = np.maximum(known[own].max(1), 1e-300)
+            known[own] /= top[:, None]
+            scores[own] += np.log(top)
+        at += step
+        ended = np.fromiter((len(words[k]) <= at for k in live.tolist()), bool, len(live))
+        scores[live[ended]] += np.log(known[live[ended], back] + 1e-300)
+        live = live[~ended]
+    return scores
+
+
 def fit_pieces(words: list[str], counts: np.ndarray, vocabulary: list[str], rounds: int = 4) -> np.ndarray:
     """Piece probabilities of one language from its word counts, by expectation maximisation."""
     lattice = Lattice(vocabulary)
@@ -98,7 +130,8 @@ def train(docs: DataFrame, vocabulary: list[str], sample: int = 500, lang_col: s
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for lang, texts in frame.groupby("lang").text:
-                found = Counter(w for text in texts for part in letters_of(text) for w in part)
+                runs = (run for text in texts for part in letters_of(text) for run in part)
+                found = Counter(run[k : k + STEP] for run in runs for k in range(0, len(run), STEP))  # the fit takes long runs in parts
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
@@ -132,10 +165,7 @@ def identify(docs: DataFrame, vocabulary: list[str], languages: list[str], chanc
                 if len(codes) > MOST_WORDS:
                     codes, logs = WordCodes(), Growing(np.float64, len(names))
                 found = [np.concatenate([codes.of([]), *map(codes.of, letters_of(text.as_py()))]) for text in batch.column(text_col)]
-                fresh = np.zeros((len(codes.fresh), len(names)))
-                for places, part, sizes in lattice.blocks(marked(codes.fresh)):  # the new words of many texts at once
-                    fresh[places] = np.log(forward(part, by_piece)[np.arange(len(sizes)), sizes] + 1e-300)
-                logs.add(fresh)
+                logs.add(word_scores(marked(codes.fresh), lattice, by_piece))  # the new words of many texts at once
                 codes.fresh = []
                 best, sure = [], []
                 for own in found:
