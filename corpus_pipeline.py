@@ -14,6 +14,19 @@ from tablewash.llm.row_keys import with_row_keys
 from tablewash.workspace import new_run_dir
 
 
+# What the stages read and write; a table's other columns pass them in one, so that their names can't clash with the operators' own.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def folded(docs: DataFrame) -> DataFrame:
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in COLUMNS]
+    return docs.select(*[c for c in docs.columns if c in COLUMNS], (F.struct(*others) if others else F.lit(True)).alias("other columns"))
+
+
+def unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in COLUMNS else F.col("other columns")[c].alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or no language more likely than not.
 
@@ -22,7 +35,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     vocabulary, languages, chances = queries.learned_languages(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language_id.identify(docs, vocabulary, languages, chances).where("lang_pred != 'und' and score >= 0.5").select(docs.columns)
+    judged = language_id.identify(folded(docs), vocabulary, languages, chances)
+    return unfolded(judged.where("lang_pred != 'und' and score >= 0.5"), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,15 +48,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out passages of 20 words and more that an earlier document has; what is left empty goes."""
-    left = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    left = substring_dedup.remove_repeats(folded(docs)).where("n_removed = 0 or n_removed < n_words")
+    return unfolded(left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))), docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    found = secrets.find_secrets(docs)
+    found = secrets.find_secrets(folded(docs))
     clean = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    return unfolded(clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
