@@ -64,8 +64,10 @@ class TokenIds:
 
     def encode(self, text: bytes) -> np.ndarray:
         parts = []
-        if b"<|" not in text:  # else it might turn into a special token
-            text = text.lower()  # as the tokenizer does; fewer different words
+        # Lower case, as the tokenizer does, gives fewer different words. But it might make a special token, and the
+        # tokenizer first joins letters with the accents after them (U+0300 to U+037F), which small letters can do more often.
+        if not any(mark in text for mark in (b"<|", b"\xcc", b"\xcd")):
+            text = text.lower()
         for words in word_lists(text):
             if len(self.codes) > MOST_WORDS:
                 self.clear()
