@@ -1,4 +1,4 @@
-"""Ready-made jobs over the stored tables ``documents``, ``embeddings``, ``pages`` and ``labels``.
+"""Ready-made jobs over the stored tables ``documents``, ``embeddings`` and ``pages``.
 
 Each takes a session and the tables' folder and returns a compact result: ids, counts and
 digests instead of texts. The operators' modules return the full ones.
@@ -60,10 +60,10 @@ def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
-    """A verdict for every page address: the fitting rule's, else the model's, which learns from pages labelled toxic or of low quality."""
-    pages, labels = read(spark, tables, "pages").select("page_id", "url"), read(spark, tables, "labels")
-    blocked = ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int").alias("blocked")
-    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", blocked)
+    """A verdict for every page address: the fitting rule's, else that of a model, which learns from the addresses that rules decide."""
+    pages = read(spark, tables, "pages").select("page_id", "url")
+    _, says = url_filter.matching_rule(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url")), URL_RULES)
+    labelled = pages.select("url", (says == "block").cast("int").alias("blocked"))
     return url_filter.fit_url_filter(labelled, URL_RULES).judge(pages).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablewash.llm import knn_join, sharding, url_filter, vector_dedup
+from tablewash.llm import knn_join, queries, sharding, url_filter, vector_dedup
 
 
 def test_top_products_match_a_full_comparison(spark):
@@ -87,3 +87,17 @@ def test_address_rules_and_model(spark):
     assert tuple(found["http://B.A.org/xy?q"])[1:] == ("b.a.org", "/xy", "a.org/x", "block")
     assert tuple(found["http://ba.org#/x"])[1:] == ("ba.org", "", None, found["http://ba.org#/x"].verdict)
     assert (found[None].host, found["no scheme"].path, found[None].rule) == ("", "", None)
+
+
+def test_addresses_without_a_rule_are_judged_like_those_with_one(spark, tmp_path):
+    # Made-up addresses: rules block long German ones and allow short French ones, and none of them fits .net.
+    long, short = "seite-{0}-{0}/angebot?id={0}&nr={0}", "p{0}"
+    urls = [f"http://shop.com/de/{long.format(i)}" for i in range(200)] + [f"https://SHOP.com/fr/{short.format(i)}" for i in range(200)]
+    urls += [f"http://shop.net/de/{long.format(i)}" for i in range(20)] + [f"http://shop.net/fr/{short.format(i)}" for i in range(20)]
+    urls += ["http://a.example.org/es/x", "http://example.org/en/12#x", "http://example.org/en/2", "http://badexample.com/de", "no scheme", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in queries.judged_urls(spark, str(tmp_path)).collect()}
+    assert found[0] == ("shop.com", "/de/seite-0-0/angebot", "com/de/", "block") and found[200] == ("shop.com", "/fr/p0", "com/fr/", "allow")
+    assert [found[440 + i][2:] for i in range(3)] == [("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow")]
+    assert [found[443 + i][:3] for i in range(3)] == [("badexample.com", "/de", None), ("", "", None), ("", "", None)]
+    assert {found[i][3] for i in range(400, 420)} == {"block"} and {found[i][3] for i in range(420, 440)} == {"allow"}
