@@ -1,13 +1,16 @@
 """Near-duplicate vectors by cosine, found by searching a flat neighbour graph.
 
 The vectors are laid out in overlapping shards, each vector in the cells of its nearest
-centres. Every shard builds a graph by inserting its vectors one batch after the other: a
-greedy search finds candidates and robust pruning keeps those that lead in different
-directions. The neighbour lists of all shards are united, and each vector is then searched
-from the shard's medoid; a search that comes within range goes on through everything in
-range. All links are checked in double precision. A sample held against all vectors tells
-the recall, and a poor one repeats the work with more overlap. Where too few vectors of the
-sample have links to tell, the widest overlap is taken.
+centres; there are as many centres as keep the cells small. Every shard builds a graph: each
+vector is linked to those of its neighbours that lead in different directions (robust
+pruning) and to a few far ones. The neighbour lists of all shards are united, and each vector
+is then searched from the shard's medoid; a search that comes within range goes on through
+everything in range. All links are checked in double precision.
+
+Recall is audited against a full comparison with a sample. Turned copies of some vectors,
+just in range, are planted for it, so that it also tells how many lone pairs are found where
+the table has few; they are not part of the result. A poor recall repeats the work with more
+overlap, up to shards that hold everything.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ from pyspark.sql import functions as F
 from tablewash.operators.components import components
 from tablewash.workspace import shared_root
 
-DEGREE, BEAM, ALPHA = 24, 32, 1.2  # neighbours kept, candidates followed, and how much nearer another way must be
-OVERLAP, MOST_OVERLAP = 4, 16  # cells that each vector is in, at first and at most
-FEW, ENOUGH, MOST_ASKED = 10, 100, 12_800  # links of a vector outside the large groups, how many such vectors tell the recall, and vectors compared for it at most
-SHARD_ROWS = 2000  # vectors in a shard at most; larger cells are dealt out in pairs of blocks
+DEGREE, FAR, BEAM, ALPHA = 24, 4, 24, 1.2  # neighbours kept, how many of them are far ones, candidates followed, and how much nearer another way must be
+FEW, ENOUGH, MOST_ASKED = 10, 100, 3200  # links of a vector outside the large groups, how many such vectors tell the recall, and vectors compared for it at most
+PLANTED = 200  # turned copies
+SALTS = 32  # tasks that share the rows of one vector
+CELL_ROWS, SHARD_ROWS = 800, 2000  # vectors in a cell on average, and in a shard at most; larger cells are dealt out in pairs of blocks
+MOST_CENTRES = 10_000  # which every task holds, 5 MB of 64 dimensions; beyond some 2 million vectors the cells grow
 
 
 def nearness(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,63 +67,48 @@ def greedy_search(
     return pool, met[:, :-1], close[:, :-1]
 
 
-def robust_prune(rows: np.ndarray, of: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """For each vector the nearest candidates of which none is much nearer to an earlier one than to it."""
-    candidates = np.where(candidates == of[:, None], -1, candidates)
-    near = nearness(rows, of, candidates)
-    order = np.argsort(-near, axis=1, kind="stable")[:, : 3 * DEGREE]
-    candidates, near = np.take_along_axis(candidates, order, 1), np.take_along_axis(near, order, 1)
-    alive, out = candidates >= 0, np.full((len(of), DEGREE), -1)
-    for k in range(DEGREE):
-        if not alive.any():
+def pruned_neighbours(near: np.ndarray, most: int) -> np.ndarray:
+    """For each vector its nearest others (-1: none), of which none is much nearer to an earlier one than to it; ``near`` has all cosines."""
+    n = len(near)
+    wide, of = min(2 * DEGREE, n), np.arange(n)
+    candidates = np.argpartition(-near, wide - 1, axis=1)[:, :wide]
+    candidates = np.take_along_axis(candidates, np.argsort(-np.take_along_axis(near, candidates, 1), axis=1, kind="stable"), 1)
+    own = np.take_along_axis(near, candidates, 1)
+    alive, out = candidates != of[:, None], np.full((n, most), -1)
+    for k in range(most):
+        some = alive.any(1)
+        if not some.any():
             break
-        pick = np.take_along_axis(candidates, alive.argmax(1)[:, None], 1)[:, 0]
-        pick = np.where(alive.any(1), pick, -1)
-        out[:, k] = pick
-        between = nearness(rows, pick, candidates)
-        alive &= (ALPHA**2 * (1 - between) > 1 - near) & (candidates != pick[:, None])
+        pick = candidates[of, alive.argmax(1)]
+        out[some, k] = pick[some]
+        alive &= (ALPHA**2 * (1 - near[pick[:, None], candidates]) > 1 - own) & (candidates != pick[:, None])
     return out
 
 
 def build_graph(rows: np.ndarray) -> np.ndarray:
-    """Neighbours of each vector (-1: none), by batches that double the graph."""
-    links, order = np.full((len(rows) + 1, DEGREE), -1), np.random.default_rng(5).permutation(len(rows))
-    done = 1
-    while done < len(rows):
-        batch = order[done : 2 * done]
-        found, _, _ = greedy_search(rows, links, batch, np.full((len(batch), 1), order[0]))
-        links[batch] = robust_prune(rows, batch, found)
-        source, target = np.repeat(batch, DEGREE), links[batch].ravel()
-        source, target = source[target >= 0], target[target >= 0]
-        by = np.lexsort((-np.einsum("ad,ad->a", rows[source], rows[target]), target))
-        source, target = source[by], target[by]
-        place = np.arange(len(target)) - np.searchsorted(target, target)
-        source, target, place = source[place < 2 * DEGREE], target[place < 2 * DEGREE], place[place < 2 * DEGREE]
-        touched, row = np.unique(target, return_inverse=True)
-        back = np.full((len(touched), 2 * DEGREE), -1)
-        back[row, place] = source
-        links[touched] = robust_prune(rows, touched, np.concatenate([links[touched], back], 1))
-        done += len(batch)
-    return links[:-1]
+    """Neighbours of each vector (-1: none), the last ones picked at random, so that every part can be reached."""
+    single = rows.astype(np.float32)
+    far = np.random.default_rng(5).integers(0, len(rows), (len(rows), FAR))
+    return np.concatenate([pruned_neighbours(single @ single.T, DEGREE - FAR), far], 1)
 
 
 def in_range(rows: np.ndarray, links: np.ndarray, least: float) -> np.ndarray:
     """Which pairs of a shard have a cosine of at least ``least``, as the search finds them."""
-    n = len(rows)
+    n, single = len(rows), rows.astype(np.float32)
     medoid = (rows @ rows.mean(0)).argmax()
     found = np.zeros((n, n), bool)
     for low in range(0, n, 500):
         asking = np.arange(low, min(low + 500, n))
-        _, met, close = greedy_search(rows, links, asking, np.concatenate([np.full((len(asking), 1), medoid), links[asking]], 1), least)
+        _, met, close = greedy_search(single, links, asking, np.full((len(asking), 1), medoid), least - 1e-5)
         who, whom = np.nonzero(close)
         while len(who):
+            sure = np.einsum("ad,ad->a", rows[asking[who]], rows[whom]) >= least
+            who, whom = who[sure], whom[sure]
             found[asking[who], whom] = True
             who, whom = np.repeat(who, links.shape[1]), links[whom].ravel()
             new = np.unique((who * n + whom)[(whom >= 0) & ~met[who, whom]])
             who, whom = new // n, new % n
             met[who, whom] = True
-            near = np.einsum("ad,ad->a", rows[asking[who]], rows[whom]) >= least
-            who, whom = who[near], whom[near]
     np.fill_diagonal(found, False)
     return found | found.T
 
@@ -163,11 +153,33 @@ def stacked(vectors: pd.Series) -> np.ndarray:
 
 def spread_centres(sample: np.ndarray, most: int) -> np.ndarray:
     """Vectors of a sample that are far from each other, so that near ones share a cell."""
-    kept: list[np.ndarray] = []
-    for row in sample:
-        if len(kept) < most and (not kept or (np.stack(kept) @ row).max() < 0.8):
-            kept.append(row)
-    return np.stack(kept)
+    kept = sample[:1]
+    for low in range(1, len(sample), 256):
+        part = sample[low : low + 256]
+        part = part[(part @ kept.T).max(1) < 0.8]
+        near, own = part @ part.T >= 0.8, []
+        for i in range(len(part)):
+            if not near[i, own].any():
+                own.append(i)
+        kept = np.concatenate([kept, part[own]])
+        if len(kept) >= most:
+            break
+    return kept[:most]
+
+
+def turned(rows: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors at a given cosine from each row, in random directions."""
+    away = np.random.default_rng(6).normal(size=rows.shape)
+    away -= (away * rows).sum(1)[:, None] * rows
+    length = np.sqrt((away * away).sum(1))[:, None]
+    out = np.where(length > 1e-6, cosine * rows + np.sqrt(max(1 - cosine**2, 0)) * away / np.maximum(length, 1e-6), rows)
+    return out / np.sqrt((out * out).sum(1))[:, None]
+
+
+def overlap_needed(rows: np.ndarray, centres: np.ndarray, least: float) -> int:
+    """In how many cells each vector must be for 98 of 100 pairs that are just in range to share one."""
+    place = lambda v: np.argsort(np.argsort(-(v @ centres.T), axis=1), axis=1)
+    return int(np.quantile(np.maximum(place(rows), place(turned(rows, least))).min(1) + 1, 0.98, method="higher"))
 
 
 def laid_out(first: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
@@ -181,9 +193,9 @@ def laid_out(first: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
             yield frame.assign(cells=list(np.sort(cells, axis=1)))
 
     placed = first.mapInPandas(nearest, "id long, v binary, copies long, cells array<long>").withColumn("cell", F.explode("cells")).checkpoint()
-    sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
-    blocks = F.element_at(F.array(*[F.lit(-(-sizes.get(c, 0) // (SHARD_ROWS // 2)) if sizes.get(c, 0) > SHARD_ROWS else 1) for c in range(len(centres))]), (F.col("cell") + 1).cast("int"))
-    blocked = placed.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    blocks = F.when(F.count("*") > SHARD_ROWS, F.ceil(F.count("*") / (SHARD_ROWS // 2))).otherwise(1).cast("int")
+    sizes = placed.groupBy("cell").agg(blocks.alias("blocks"))  # a row for each centre
+    blocked = placed.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block")))).alias("other")
     return blocked.select("*", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
@@ -205,17 +217,17 @@ def linked(first: DataFrame, centres: np.ndarray, overlap: int, least: float) ->
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             links[i, : (ids[at] == near).sum()] = at[ids[at] == near]
         found = in_range(stacked(frame.v), links, least)
-        who, whom = np.nonzero(found)
-        cells, block = np.stack(frame.cells), frame.block.to_numpy()
-        common = np.full(len(who), np.iinfo(np.int64).max)
-        for i in range(cells.shape[1]):  # a pair counts in the first shard that both are in
-            for j in range(cells.shape[1]):
-                common = np.where(cells[who, i] == cells[whom, j], np.minimum(common, cells[who, i]), common)
         cell, low, high, blocks = frame.loc[0, ["cell", "low", "high", "blocks"]]
-        one, after = block[who], (block[who] + 1) % blocks
-        own = (common == cell) & ((one != block[whom]) | ((np.minimum(one, after) == low) & (np.maximum(one, after) == high)))
-        n = np.bincount(who[own], copies[whom[own]], len(ids)).astype(np.int64)
-        out = pd.DataFrame({"id": ids, "links": n, "least": ids[local_groups(found)]})
+        cells, block = np.stack(frame.cells), frame.block.to_numpy()
+        earlier = np.unique(cells[cells < cell])  # a pair counts in the first shard that both are in
+        member = np.zeros((len(ids), len(earlier)), np.float32)
+        who, which = np.nonzero(cells < cell)
+        member[who, np.searchsorted(earlier, cells[who, which])] = 1
+        after = (block + 1) % blocks
+        first_block = (np.minimum(block, after) == low) & (np.maximum(block, after) == high)
+        own = found & (member @ member.T == 0) & ((block[:, None] != block) | first_block[:, None])
+        real = copies > 0
+        out = pd.DataFrame({"id": ids, "links": own @ copies, "least": ids[local_groups(found & real & real[:, None])]})
         return out[found.any(1)]
 
     near = shards.groupBy(*key).applyInPandas(build, "id long, near array<long>")
@@ -224,14 +236,14 @@ def linked(first: DataFrame, centres: np.ndarray, overlap: int, least: float) ->
 
 
 def true_links(first: DataFrame, least: float, sample: int) -> tuple[pd.Series, bool]:
-    """The links of hash-picked vectors by a full comparison, and whether these say enough about all.
+    """The links of planted and of hash-picked vectors by a full comparison, and whether these say enough about all.
 
     The sample grows from ``sample`` vectors until ``ENOUGH`` of them have links, but few, since
     vectors of large groups say nothing about pairs that stand alone.
     """
     links, total = pd.Series(dtype=np.int64), first.count()
     while True:
-        asked = first.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas().iloc[len(links) :]
+        asked = first.orderBy(F.col("copies") > 0, F.xxhash64("id"), "id").limit(sample).toPandas().iloc[len(links) :]
         rows, ids = stacked(asked.v), asked.id.to_numpy()
 
         def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,12 +272,22 @@ def measured_recall(counts: DataFrame, links: pd.Series) -> float:
     return float((found / links).groupby(links <= FEW).mean().min())
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def with_planted(first: DataFrame, rows: np.ndarray, least: float) -> DataFrame:
+    """The vectors and turned copies of some, just in range of them, which have ids of their own and count as no copy."""
+    low, high = first.agg(F.min("id"), F.max("id")).first()
+    start = high + 1 if high < 2**62 else low - len(rows)
+    copies = turned(rows, min(least + 1e-3, 1.0))
+    planted = pd.DataFrame({"id": np.arange(start, start + len(rows)), "v": [v.tobytes() for v in copies], "copies": 0})
+    return first.union(first.sparkSession.createDataFrame(planted, first.schema))
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 400, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Groups of vectors linked by a cosine of at least ``least``.
 
     Returns for every row ``id_col``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable), ``kept`` (it is that one) and the ``recall``
-    measured on ``sample`` vectors or more (null if none of them has a link, but others may). Vectors that are null, zero or hold null or non-finite
+    measured on ``sample`` vectors or more (1 for a table without vectors); one below 0.9 that
+    no overlap mends is an error. Vectors that are null, zero or hold null or non-finite
     components have no links; shorter ones count as filled up with zeros. Equal vectors are
     taken as one. Ids are unique and not null (rows without one are left out).
     """
@@ -273,26 +295,31 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample: int = 200, id_
     rows = unit_vectors(vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), vector_col)).checkpoint()
     first = rows.where("v is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "v", "copies").checkpoint()
     total, recall = first.count(), 1.0
-    counts = groups = None
     if total:
-        cells = int(total**0.5 / 2) + 1
-        picked = first.orderBy(F.xxhash64("id"), "id").limit(4 * cells).toPandas()
-        centres, (links, enough) = spread_centres(stacked(picked.v), cells), true_links(first, least, sample)
-        widest = min(MOST_OVERLAP, len(centres))
-        overlap = min(OVERLAP, widest) if enough else widest
+        cells = min(total // (CELL_ROWS // 4) + 1, MOST_CENTRES)  # each vector is in about four
+        picked = stacked(first.orderBy(F.xxhash64("id"), "id").limit(max(2 * cells, PLANTED)).toPandas().v)
+        centres = spread_centres(picked, cells)
+        asked = with_planted(first, picked[:PLANTED], least).checkpoint()
+        links, _ = true_links(asked, least, sample)
+        overlap = overlap_needed(picked[:500], centres, least)
         while True:
-            found = linked(first, centres, overlap, least)
+            found = linked(asked, centres, overlap, least)
             counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-            recall = measured_recall(counts, links) if len(links) else 1.0 if enough else None
-            if recall is None or recall >= 0.95 or overlap >= widest:
+            recall = measured_recall(counts, links) if len(links) else 1.0
+            if recall >= 0.95 or overlap >= len(centres):
                 break
-            overlap = min(2 * overlap, widest)
+            overlap = min(2 * overlap, len(centres))
+        if recall < 0.9:
+            raise RuntimeError(f"only {recall:.0%} of the links were found")
         groups = components(found.select("id", "least"))
         first = first.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
     else:
         first = first.withColumns({"links": F.lit(0), "component": F.col("id")})
-    classes = first.select("v", F.col("id").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    # Rows find their class by vector and salt: a vector of its own is looked for under one salt, others under all.
+    salt = lambda of: F.pmod(F.xxhash64(of), F.lit(SALTS))
+    salts = F.explode(F.when(F.col("copies") > 1, F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).otherwise(F.array(salt("id")))).alias("salt")
+    classes = first.select("v", salts, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
-    return rows.join(classes, "v", "left").select(
+    return rows.withColumn("salt", salt("id")).join(classes, ["v", "salt"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"), F.lit(recall).cast("double").alias("recall")
     )
