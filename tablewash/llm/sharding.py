@@ -75,10 +75,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", s
     shared_root(spark)
     rows = rows.drop("shard", "slot")
     own = "_".join(["place", *rows.columns])  # a name that no column has
-    by = lambda salt: F.xxhash64(F.lit(seed + salt), F.col(key))
+    by = lambda salt: F.xxhash64(F.lit(seed + salt), F.col(key), F.col(own))  # the row's place tells repeated keys apart
     # The id holds the partition and, below 33 bits, the place there after the local permutation.
     # The checkpoint fixes both: a lost executor must not deal rows out anew.
-    dealt = rows.sortWithinPartitions(by(0), key).withColumn(own, F.monotonically_increasing_id()).checkpoint()
+    dealt = rows.withColumn(own, F.monotonically_increasing_id()).sortWithinPartitions(by(0), own).withColumn(own, F.monotonically_increasing_id()).checkpoint()
     part, place = F.shiftright(own, 33), F.col(own).bitwiseAND((1 << 33) - 1)
     counts = sorted((r.part, r.n) for r in dealt.groupBy(part.alias("part")).agg(F.count("*").alias("n")).collect())
     matrix = communication_matrix([n for _, n in counts], shards, seed)

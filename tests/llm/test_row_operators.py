@@ -66,6 +66,12 @@ def test_shards_are_exact_and_order_is_random(spark):
     assert sharding.shuffle_into_shards(rows.where("false"), 8).count() == 0
 
 
+def test_rows_of_one_key_are_spread(spark):
+    rows = spark.range(2000).select((F.col("id") % 50).alias("doc_id")).repartition(4)
+    found = sharding.shuffle_into_shards(rows, 8).toPandas().sort_values(["shard", "slot"])
+    assert (found.doc_id.to_numpy()[1:] == found.doc_id.to_numpy()[:-1]).mean() < 0.06
+
+
 def test_hypergeometric_draws_follow_their_law():
     rng = random.Random(4)
     drawn = Counter(sharding.draw_hypergeometric(rng, 5, 7, 4) for _ in range(20_000))
