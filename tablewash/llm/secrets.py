@@ -14,9 +14,10 @@ class may be false.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import erfc, log10, sqrt
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +79,14 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 def unbroken_strings(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
     """Long strings outside the known spans, each with its log chance."""
-    found = [m.span() for m in UNBROKEN.finditer(text)]
-    return [(a, b, log_chance_ordinary(text[a:b])) for a, b in found if not any(a < end and start < b for _, start, end in known)]
+    found, at, reach = [], 0, 0
+    for start, end in (m.span() for m in UNBROKEN.finditer(text)):
+        while at < len(known) and known[at][1] < end:  # both are in order, so each is passed once
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= start:
+            found.append((start, end, log_chance_ordinary(text[start:end])))
+    return found
 
 
 def length_class(start: Column, end: Column) -> Column:
@@ -151,11 +158,23 @@ def as_text(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))))
 
 
+def cut_out(text: str, starts: Iterable[int], ends: Iterable[int], mark: str) -> str:
+    """A text with each stretch of overlapping spans, given by start, replaced by ``mark``."""
+    parts, at = [], 0
+    for start, end in zip(starts, ends):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def redact(text: Column, spans: Column, mark: str = "<secret>") -> Column:
-    """The text with each stretch of overlapping spans replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda done, s: F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"),
-        F.when(s["start"] < done["at"], done["out"]).otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark))).alias("out"),
-    )
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    """The text with each stretch of overlapping spans replaced by ``mark``; only texts with spans are sent to Python."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else cut_out(t, a, b, mark) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
+    some = F.size(spans) > 0
+    places = lambda name: F.when(some, F.transform(spans, lambda s: s[name]))
+    return F.when(some, cut(F.when(some, text), places("start"), places("end"))).otherwise(text)
