@@ -26,7 +26,7 @@ WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # vowel signs and accents belong t
 _GAP = regex.compile(r"[^\p{L}\p{M}]")
 UNKNOWN = "und"
 STEP = 40  # letters that one forward pass goes on before its sums are scaled up again
-_RARE = 1e-7  # probability of a letter that the vocabulary lacks
+RARE = 1e-7  # probability of a letter that the vocabulary lacks
 
 
 def read_vocabulary(model_file: str) -> list[str]:
@@ -91,27 +91,33 @@ def word_scores(words: list[str], lattice: Lattice, chances: np.ndarray) -> np.n
     return scores
 
 
-def fit_pieces(words: list[str], counts: np.ndarray, vocabulary: list[str], rounds: int = 4) -> np.ndarray:
-    """Piece probabilities of one language from its word counts, by expectation maximisation."""
-    lattice = Lattice(vocabulary)
-    chances = np.full((len(vocabulary) + 2, 1), 1 / len(vocabulary))
-    chances[:2] = [[0], [_RARE]]
-    for _ in range(rounds):
-        expected = np.full(len(vocabulary) + 2, 0.01)
-        for places, pieces, sizes in lattice.blocks(marked(words)):
-            alpha = forward(pieces, chances)[:, :, 0]
-            rows = np.arange(len(sizes))
-            beta = np.zeros_like(alpha)
-            beta[rows, sizes] = counts[places] / np.maximum(alpha[rows, sizes], 1e-300)
-            for end in range(alpha.shape[1] - 1, 0, -1):
-                for size in range(1, min(end, pieces.shape[2] - 1) + 1):
-                    found = np.flatnonzero(pieces[:, end, size])
+def expected_pieces(words: list[str], counts: np.ndarray, lattice: Lattice, chances: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in some words, over all their segmentations, by the pieces' ``chances``."""
+    chances = np.concatenate([[0, RARE], chances])[:, None]
+    expected = np.zeros(len(chances))
+    for places, pieces, sizes in lattice.blocks(words):
+        alpha = forward(pieces, chances)[:, :, 0]
+        rows = np.arange(len(sizes))
+        beta = np.zeros_like(alpha)
+        beta[rows, sizes] = counts[places] / np.maximum(alpha[rows, sizes], 1e-300)
+        for end in range(alpha.shape[1] - 1, 0, -1):
+            for size in range(1, min(end, pieces.shape[2] - 1) + 1):
+                found = np.flatnonzero(pieces[:, end, size])
+                if len(found):
                     piece = pieces[found, end, size]
                     passed = chances[piece, 0] * beta[found, end]
-                    expected += np.bincount(piece, alpha[found, end - size] * passed, len(expected))
+                    np.add.at(expected, piece, alpha[found, end - size] * passed)
                     beta[found, end - size] += passed
-        chances[2:, 0] = expected[2:] / expected[2:].sum()
-    return chances[2:, 0]
+    return expected[2:]
+
+
+def fit_pieces(words: list[str], counts: np.ndarray, vocabulary: list[str], rounds: int = 4) -> np.ndarray:
+    """Piece probabilities of one language from its word counts, by expectation maximisation."""
+    lattice, chances = Lattice(vocabulary), np.full(len(vocabulary), 1 / len(vocabulary))
+    for _ in range(rounds):
+        expected = 0.01 + expected_pieces(marked(words), counts, lattice, chances)
+        chances = expected / expected.sum()
+    return chances
 
 
 def train(docs: DataFrame, vocabulary: list[str], sample: int = 500, lang_col: str = "lang", text_col: str = "text", key: Column | None = None) -> tuple[list[str], np.ndarray]:
@@ -157,7 +163,7 @@ def identify(docs: DataFrame, vocabulary: list[str], languages: list[str], chanc
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, names, by_piece = broadcast.value
         lattice = Lattice(pieces)
-        by_piece = np.concatenate([np.zeros((1, len(names))), np.full((1, len(names)), _RARE), by_piece])
+        by_piece = np.concatenate([np.zeros((1, len(names))), np.full((1, len(names)), RARE), by_piece])
         codes, logs = WordCodes(), Growing(np.float64, len(names))
         for whole in batches:
             for low in range(0, whole.num_rows, 200):

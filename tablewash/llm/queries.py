@@ -97,8 +97,9 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def segmented_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The three best segmentations of every document into pieces: their scores, lengths and digests."""
-    found = segmentation.best_segmentations(read(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """The three likeliest segmentations of every document into pieces, as the documents use these: their scores, lengths and digests."""
+    docs, model = read(spark, tables, "documents"), tokenizer_file("piece_bpe_32k.model")
+    found = segmentation.best_segmentations(docs, model, scores=segmentation.fit_scores(docs, model))
     return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "exact")
 
 

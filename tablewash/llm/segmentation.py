@@ -1,45 +1,54 @@
-"""The best ways to cut a text into the pieces of a SentencePiece model, and back.
+"""The best ways to cut a text into the pieces of a SentencePiece vocabulary, and back.
 
 A text's lattice holds every piece at every place. A forward Viterbi pass gives the best
 score up to each place; as exact estimates these lead a backward A-star search straight to
 the best segmentation, then the second best and so on. Pieces never reach from one word into
-the next, so each word is searched once and the words' results are put together. Very long
-strings without a space take a single forward pass that keeps several ways to each place.
+the next, so each word is searched once and the words' results are put together.
+
+``fit_scores`` gives every piece the log of its probability in a corpus, by expectation
+maximisation over all of the corpus's words. A vocabulary made by merging pairs needs that:
+its own scores are only the order of the merges.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewash.llm.codes import PIECE, Growing, WordCodes
+from tablewash.llm.language_id import RARE, expected_pieces
 from tablewash.llm.lattice import LETTER, Lattice
+from tablewash.workspace import shared_root
 
 SPACE = "▁"
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 MOST_WORDS = 300_000  # whose segmentations are remembered at once
 MOST_IDS = 20 * MOST_WORDS  # of remembered segmentations
-LONGEST_UNIT = 200  # characters; longer ones are taken one by one in a forward pass
+LONGEST_UNIT = 200  # characters; longer ones are searched one by one, to bound memory
+FIT_PART = 60  # characters of a word that the fit looks at together
+EXACT = 1 << 20  # scores are multiples of its inverse, so that their sums have no rounding errors
 
 
 class Pieces:
-    """The pieces of a model with their scores; characters without a piece become bytes."""
+    """The pieces of a model with their scores (by id; default: the model's own); characters without a piece become bytes."""
 
-    def __init__(self, model_file: str) -> None:
+    def __init__(self, model_file: str, scores: np.ndarray | None = None) -> None:
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=model_file)
         ids = range(self.model.get_piece_size())
         special = lambda i: self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i)
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in ids if self.model.is_byte(i)}
-        self.scores = [self.model.get_score(i) for i in ids]
+        own = np.array([self.model.get_score(i) for i in ids]) if scores is None else scores
+        self.scores = (np.round(own * EXACT) / EXACT).tolist()
         self.numbers = {self.model.id_to_piece(i): i for i in ids if not special(i) and not self.model.is_byte(i)}
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.numbers):
             raise ValueError("a piece reaches over the start of a word or line, so words can't be cut one by one")
@@ -57,38 +66,29 @@ class Pieces:
             here.append((end - 1, ids, self.byte_score * len(ids)))
         return here
 
-    def best_of_long(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """What ``best`` gives, in time that grows with the length only: the ``n`` best ways to each of the last places are carried along."""
-        ways: deque[list[tuple[float, tuple]]] = deque([[(0.0, ())]], maxlen=self.longest)
-        for end in range(1, len(unit) + 1):
-            here = [(before + score, (ids, way)) for start, ids, score in self.ending(unit, end) for before, way in ways[start - end]]
-            ways.append(heapq.nlargest(n, here, key=itemgetter(0)))
-        found = []
-        for score, way in ways[-1]:
-            parts = []
-            while way:
-                ids, way = way
-                parts.append(ids)
-            found.append((score, tuple(i for ids in reversed(parts) for i in ids)))
-        return found
-
     def best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a unit, or all, as (score, ids); equal scores in a fixed order."""
-        if len(unit) > LONGEST_UNIT:
-            return self.best_of_long(unit, n)
-        arcs: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
+        """The ``n`` best segmentations of a unit, or all, as (score, ids); equal scores in a fixed order.
+
+        Each way on the queue stands for other segmentations than the rest, so no more of them
+        are kept than are still asked for. Memory and time grow with the length only.
+        """
         ahead = [0.0]
         for end in range(1, len(unit) + 1):
-            here = self.ending(unit, end)
-            arcs.append(here)
-            ahead.append(max(ahead[start] + score for start, _, score in here))
-        queue, found = [(-ahead[-1], (), len(unit), 0.0)], []
+            ahead.append(max(ahead[start] + score for start, _, score in self.ending(unit, end)))
+        queue, found, made = [(-ahead[-1], len(unit), 0, 0.0, ())], [], 0
         while queue and len(found) < n:
-            _, ids, at, behind = heapq.heappop(queue)
+            _, at, _, behind, way = queue.pop(0)
             if at == 0:
-                found.append((behind, ids))
-            for start, more, score in arcs[at]:
-                heapq.heappush(queue, (-(ahead[start] + score + behind), more + ids, start, score + behind))
+                ids: list[int] = []
+                while way:
+                    more, way = way
+                    ids += more
+                found.append((behind, tuple(ids)))
+                continue
+            for start, more, score in self.ending(unit, at):
+                made += 1
+                queue.append((-(ahead[start] + score + behind), start, made, score + behind, (more, way)))
+            queue = heapq.nsmallest(n - len(found), queue)
         return found
 
     def decode(self, ids: np.ndarray) -> str:
@@ -227,8 +227,52 @@ def best_paths(found: np.ndarray, lengths: np.ndarray, scores: np.ndarray) -> tu
     return best, best - second, (path > 0).sum(1), path[path > 0]
 
 
-def best_segmentations(docs: DataFrame, model_file: str, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ``n`` best segmentations of every whole text by the model's own scores.
+def fit_scores(docs: DataFrame, model_file: str, rounds: int = 3, text_col: str = "text") -> np.ndarray:
+    """The log probability of every piece of a model, by id, in all the texts of ``docs``.
+
+    The words are counted once; every round then shares each word out over all its
+    segmentations. Only a number for each piece reaches the driver. Pieces that no text has
+    get a small share; null and empty texts add nothing.
+    """
+    spark, pieces = docs.sparkSession, Pieces(model_file)
+    shared_root(spark)
+    numbers = np.fromiter(pieces.numbers.values(), np.int64)
+    vocabulary = list(pieces.numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        give = lambda: pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for text in batch.column(0):
+                for units in units_of(text.as_py() or ""):
+                    found.update(units)
+                if len(found) > MOST_WORDS:
+                    yield give()
+                    found.clear()
+        yield give()
+
+    def share(frames: Iterator[pd.DataFrame], chances: np.ndarray) -> Iterator[pd.DataFrame]:
+        lattice, total = Lattice(vocabulary), np.zeros(len(vocabulary))
+        for frame in frames:
+            parts = [(word[k : k + FIT_PART], n) for word, n in zip(frame.word, frame.n) for k in range(0, len(word), FIT_PART)]
+            total += expected_pieces([part for part, _ in parts], np.array([n for _, n in parts], float), lattice, chances)
+        yield pd.DataFrame({"piece": np.flatnonzero(total), "n": total[total > 0]})
+
+    words = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    chances = np.full(len(vocabulary), 1 / len(vocabulary))
+    for _ in range(rounds):
+        sent = spark.sparkContext.broadcast(chances)
+        shared = words.mapInPandas(lambda frames: share(frames, sent.value), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toPandas()
+        expected = np.full(len(vocabulary), 0.01)
+        expected[shared.piece] += shared.n
+        chances = expected / expected.sum()
+    scores = np.full(len(pieces.scores), np.log(RARE))
+    scores[numbers] = np.log(chances)
+    return scores
+
+
+def best_segmentations(docs: DataFrame, model_file: str, n: int = 3, id_col: str = "doc_id", text_col: str = "text", scores: np.ndarray | None = None) -> DataFrame:
+    """The ``n`` best segmentations of every whole text by ``scores`` of the pieces (default: the model's own).
 
     Returns ``id_col``, ``rank`` (from 1), ``score`` (the sum over the pieces), ``ids`` (binary,
     32-bit little-endian) and ``exact``: the ids decode to the very text. A text with fewer
@@ -236,8 +280,10 @@ def best_segmentations(docs: DataFrame, model_file: str, n: int = 3, id_col: str
     taken one by one, so ids may repeat or be null; other columns are ignored.
     """
 
+    sent = docs.sparkSession.sparkContext.broadcast(scores)
+
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = Pieces(model_file, sent.value)
         segmenter = Segmenter(pieces, n)
         for whole in batches:
             for low in range(0, whole.num_rows, 200):
