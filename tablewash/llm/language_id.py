@@ -93,21 +93,28 @@ def word_scores(words: list[str], lattice: Lattice, chances: np.ndarray) -> np.n
 
 def expected_pieces(words: list[str], counts: np.ndarray, lattice: Lattice, chances: np.ndarray) -> np.ndarray:
     """How often each piece is expected in some words, over all their segmentations, by the pieces' ``chances``."""
-    chances = np.concatenate([[0, RARE], chances])[:, None]
+    chances = np.concatenate([[0, RARE], chances])
     expected = np.zeros(len(chances))
     for places, pieces, sizes in lattice.blocks(words):
-        alpha = forward(pieces, chances)[:, :, 0]
-        rows = np.arange(len(sizes))
-        beta = np.zeros_like(alpha)
-        beta[rows, sizes] = counts[places] / np.maximum(alpha[rows, sizes], 1e-300)
-        for end in range(alpha.shape[1] - 1, 0, -1):
+        words_here, ends = np.arange(len(sizes)), pieces.shape[1]
+        alpha, beta, arcs = np.zeros((ends, len(sizes))), np.zeros((ends, len(sizes))), []
+        alpha[0] = 1
+        for end in range(1, ends):
             for size in range(1, min(end, pieces.shape[2] - 1) + 1):
                 found = np.flatnonzero(pieces[:, end, size])
                 if len(found):
                     piece = pieces[found, end, size]
-                    passed = chances[piece, 0] * beta[found, end]
-                    np.add.at(expected, piece, alpha[found, end - size] * passed)
-                    beta[found, end - size] += passed
+                    passed = alpha[end - size, found] * chances[piece]
+                    alpha[end, found] += passed
+                    arcs.append((end, size, found, piece, passed))
+        beta[sizes, words_here] = counts[places] / np.maximum(alpha[sizes, words_here], 1e-300)
+        shares = []
+        for end, size, found, piece, passed in reversed(arcs):
+            after = beta[end, found]
+            shares.append(passed * after)
+            beta[end - size, found] += chances[piece] * after
+        if arcs:
+            expected += np.bincount(np.concatenate([arc[3] for arc in reversed(arcs)]), np.concatenate(shares), len(expected))
     return expected[2:]
 
 
