@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tablewash.workspace import new_run_dir
 
 BLOCK = 1024  # queries solved at once
+LEAST = -(2**63)  # the smallest long
+LARGEST = 2.0**500  # component, so that squares stay finite
 
 
 def matrix(vectors: pa.Array | pd.Series, width: int = 0) -> np.ndarray:
@@ -31,14 +33,23 @@ def matrix(vectors: pa.Array | pd.Series, width: int = 0) -> np.ndarray:
     return out
 
 
+def exact_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    whole = lambda m: np.array([[int(x) for x in row] for row in m], object).reshape(m.shape)
+    return np.clip(whole(queries) @ whole(rows).T, LEAST, -LEAST - 1).astype(np.int64)
+
+
 def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact integer inner products of whole-numbered doubles; beyond 64 bits they stop at the largest long."""
-    wide = max(queries.shape[1], rows.shape[1])
+    """Exact integer inner products of whole-numbered doubles; beyond 64 bits they stop at the last long."""
+    wide = max(queries.shape[1], rows.shape[1], 1)
     queries, rows = (np.pad(m, ((0, 0), (0, wide - m.shape[1]))) for m in (queries, rows))
-    if wide * np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) < 2**53:
+    large_q, large_r = (np.abs(m).max(1) > (2**53 / wide) ** 0.5 for m in (queries, rows))
+    if not large_q.any() and not large_r.any():
         return (queries @ rows.T).astype(np.int64)
-    whole = lambda m: np.array([[int(x) for x in row] for row in m], object).reshape(m.shape)
-    return np.clip(whole(queries) @ whole(rows).T, -(2**63), 2**63 - 1).astype(np.int64)
+    out = np.zeros((len(queries), len(rows)), np.int64)
+    out[np.ix_(~large_q, ~large_r)] = queries[~large_q] @ rows[~large_r].T
+    out[large_q] = exact_products(queries[large_q], rows)
+    out[np.ix_(~large_q, large_r)] = exact_products(queries[~large_q], rows[large_r])
+    return out
 
 
 def scaled(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
@@ -48,7 +59,7 @@ def scaled(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[pa.A
         for i, v in enumerate(batch.column(1).to_pylist()):
             if v is not None and None not in v and np.isfinite(v := np.array(v, np.float64)).all():
                 ok.append(i)
-                rows.append(np.floor(v * scale))
+                rows.append(np.clip(np.floor(np.clip(v, -LARGEST, LARGEST) * scale), -LARGEST, LARGEST))
         yield batch.column(0).take(ok), rows, batch.column(2).take(ok)
 
 
@@ -60,8 +71,9 @@ def top_products(
     Components count as ``floor(scale * x)``. Returns ``query_id``, ``rank`` (from 1),
     ``id_col`` and ``score``; ties go to the smaller id, and with fewer than k other rows all
     are returned. Rows whose vector is null or has null or non-finite components take no
-    part, nor do null ids; shorter vectors count as filled up with zeros. Ids are unique;
-    other columns are ignored.
+    part, nor do null ids; shorter vectors count as filled up with zeros, components beyond
+    2**500 as that, and scores beyond 64 bits as the last long. Ids are unique; other columns
+    are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), is_query.alias("asks"))
@@ -90,7 +102,7 @@ def top_products(
     radii = np.array([cells[c].radius for c in numbers]) * (1 + 1e-9) + 1e-6
     parts = np.array([-(-cells[c].n // block_rows) for c in numbers])
     part_of = F.element_at(F.array(*map(F.lit, [int(p) for c in range(len(centres)) for p in ([parts[numbers == c][0]] if c in cells else [1])])), (F.col("cell") + 1).cast("int"))
-    held = stored.select("cell", F.pmod(F.xxhash64("id"), part_of).alias("part"), F.lit(-(2**63)).alias("floor"), "id", "v")
+    held = stored.select("cell", F.pmod(F.xxhash64("id"), part_of).alias("part"), F.lit(LEAST).alias("floor"), "id", "v")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,10 +110,12 @@ def top_products(
                 ids, v = batch.column("id")[low : low + BLOCK], batch.column("v")[low : low + BLOCK]
                 q = matrix(v, max(known.shape[1], centres.shape[1]))
                 sure = products(q, known)
-                sure[ids.to_numpy()[:, None] == known_ids] = -(2**63)
-                floor = np.sort(sure, axis=1)[:, -k] if sure.shape[1] >= k else np.full(len(q), -(2**63))
-                most = q[:, : centres.shape[1]] @ centres[numbers].T + np.sqrt((q**2).sum(1))[:, None] * radii
-                who, where = np.nonzero(most * (1 + 1e-9) + 1e-6 >= floor[:, None])
+                sure[ids.to_numpy()[:, None] == known_ids] = LEAST
+                floor = np.sort(sure, axis=1)[:, -k] if sure.shape[1] >= k else np.full(len(q), LEAST)
+                # Rounding errors grow with the factors, not with their product, which may be small or negative.
+                reach = radii * (1 + 1e-7) + 1e-7 * np.sqrt((centres[numbers] ** 2).sum(1))
+                most = q[:, : centres.shape[1]] @ centres[numbers].T + np.sqrt((q**2).sum(1))[:, None] * reach
+                who, where = np.nonzero(np.maximum(most, LEAST) + 1e-6 >= floor[:, None])
                 who, where = np.repeat(who, parts[where]), np.repeat(where, parts[where])
                 part = np.arange(len(who)) - np.searchsorted(who * len(numbers) + where, who * len(numbers) + where)
                 yield pa.RecordBatch.from_arrays([pa.array(numbers[where]), pa.array(part), pa.array(floor[who]), ids.take(who), v.take(who)], ["cell", "part", "floor", "id", "v"])
