@@ -15,7 +15,7 @@ already differ in too many bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ _OFTEN = (1 << 31) - 1
 _BITS = np.uint64((1 << 48) - 1)
 _TOKEN = np.dtype("V6")
 HUBS = 3  # documents per shared token that all others with it are held against first
+SHARE = 2000  # sets with a common token that one task holds against the others
 SKETCH = 8  # 64-bit words of a set's sketch
 
 
@@ -189,6 +190,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return both.where(fits).where(common >= threshold * (F.col("n_x") + F.col("n_y") - common) - 1e-9).select("x", "y")
 
 
+def pairs_across_groups(placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``id``, ``other``) of different groups that share a token and may be similar by size and sketch.
+
+    Similar sets have sizes in the same band or in neighbouring ones, each ``1 / threshold`` times as wide as the
+    last. Within a band, the sets of a common token are dealt out over ``shares`` keys, so none holds them all.
+    """
+    band = F.floor(F.log(F.col("n").cast("double")) / -log(threshold) + 1e-9).cast("int") if threshold < 1 else F.col("n").cast("int")
+    one = placed.withColumn("band", band).withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int"))
+    other = placed.select("token", F.explode(F.array(band - 1, band, band + 1)).alias("band"), "shares", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "s", "group", "bits")])
+    other = other.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("shares")
+    fits = (F.col("group") < F.col("other_group")) & may_be_similar("n", "s", "other_n", "other_s", threshold, ("bits", "other_bits"))
+    return one.join(other, ["token", "band", "share"]).where(fits).select("id", F.col("other_id").alias("other"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``threshold``.
 
@@ -214,10 +229,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, id
     links = similar_pairs(tested, sets, threshold).checkpoint()
     groups = components(links)
     placed = tokens.join(groups, tokens.id == groups.node, "left").select("token", "id", "n", "s", F.coalesce("component", "id").alias("group"))
-    apart = placed.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2").select("token")
-    placed = placed.join(apart, "token").join(sets.select("id", "bits"), "id").checkpoint()
-    other = placed.select("token", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("s").alias("other_s"), F.col("group").alias("other_group"), F.col("bits").alias("other_bits"))
-    rest = placed.join(other, "token").where((F.col("group") < F.col("other_group")) & may_be_similar("n", "s", "other_n", "other_s", threshold, ("bits", "other_bits"))).select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
+    apart = placed.groupBy("token").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.ceil(F.count("*") / SHARE).cast("int").alias("shares")).where("g1 != g2")
+    placed = placed.join(apart.select("token", "shares"), "token").join(sets.select("id", "bits"), "id").checkpoint()
+    rest = pairs_across_groups(placed, threshold).select(*pair("id", "other")).distinct().join(tested, ["x", "y"], "left_anti")
     groups = components(links.union(similar_pairs(rest, sets, threshold)))
     firsts = table.join(equal, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     return firsts.join(groups, firsts["first"] == groups.node, "left").select(
