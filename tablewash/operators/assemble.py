@@ -5,11 +5,12 @@ Lines that are equal in everything but ``cleaned_at`` are one line, sent twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.numbers import exact_sum, round_half_up
 from tablewash.operators.components import components
+from tablewash.workspace import new_run_dir
 
 HEADER_COLUMNS = ("customer_name", "email", "order_date", "country", "status")
 LINE_COLUMNS = ("product", "quantity", "unit_price", "order_total")
@@ -47,23 +48,34 @@ def assemble_orders(clean: DataFrame) -> DataFrame:
 def customer_master(clean: DataFrame) -> DataFrame:
     """One row per customer: the orders that shared order numbers and e-mail addresses tie together.
 
-    Names tie nothing together, so an order without an address is a customer of its own. ``clean``
-    is read twice, once for the links and once for the figures; pass a stored table.
+    Names tie nothing together, so an order without an address is a customer of its own. Each
+    order goes to its smallest address; only orders with several addresses link these, so the
+    graph holds no orders. The columns needed here are stored once below the shared folder,
+    for the links and for the figures.
     """
-    lines = distinct_lines(clean)
-    # Marks keep numbers and addresses apart and sort numbers first, so the smallest node is an order.
-    order, email = F.concat(F.lit("0"), "order_id"), F.concat(F.lit("1"), "email")
-    links = clean.where("email is not null").select(order.alias("order"), email.alias("email"))
-    owners = components(links).where("node < '1'").select(
-        F.substr("node", F.lit(2)).alias("order_id"), F.substr("component", F.lit(2)).alias("customer_id")
+    spark = clean.sparkSession
+    by_address = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("email"))
+    lines = distinct_lines(clean).select(
+        "order_id", "customer_name", "email", "country", "order_date", "order_total",
+        F.first("email").over(by_address).alias("address"),
+        (F.row_number().over(by_address) == 1).cast("int").alias("orders"),
     )
-    owned = lines.join(owners, "order_id", "left").withColumn("customer_id", F.coalesce("customer_id", "order_id"))
-    return owned.groupBy("customer_id").agg(
+    location = new_run_dir(spark, "customer-lines")
+    lines.write.parquet(location)
+    stored = spark.read.schema(lines.schema).parquet(location)
+    tied = components(stored.where("email != address").select("address", "email"))
+    # Marks keep order numbers and addresses apart.
+    owner = F.coalesce(F.concat(F.lit("1"), "address"), F.concat(F.lit("0"), "order_id"))
+    owned = stored.withColumn("owner", owner).join(
+        tied.select(F.concat(F.lit("1"), "node").alias("owner"), F.concat(F.lit("1"), "component").alias("first")), "owner", "left"
+    )
+    return owned.groupBy(F.coalesce("first", "owner").alias("owner")).agg(
+        F.min("order_id").alias("customer_id"),
         most_common("customer_name").alias("customer_name"),
         most_common("country").alias("country"),
         F.sort_array(F.collect_set("email")).alias("emails"),
-        F.count_distinct("order_id").alias("orders"),
+        F.sum("orders").alias("orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         round_half_up(exact_sum(F.col("order_total"))).alias("revenue"),
-    )
+    ).drop("owner")

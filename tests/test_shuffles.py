@@ -29,3 +29,11 @@ def test_rows_are_dealt_out_by_status_when_copies_are_dropped(spark):
     clean, _ = staged_for_write(frame(spark, ROWS))
     (only,) = exchanges(clean)
     assert "rangepartitioning(status" in only
+
+
+def test_only_orders_with_several_addresses_are_links(spark, monkeypatch):
+    links = []
+    monkeypatch.setattr(assemble, "components", lambda df, run=assemble.components: links.extend(df.collect()) or run(df))
+    found = assemble.customer_master(clean_orders_by_order(frame(spark, ROWS))).collect()
+    assert [tuple(r) for r in links] == [("i@holm.example", "ida@holm.example")]
+    assert {r.customer_id: r.orders for r in found} == {"Q1": 2, "Q3": 1}
