@@ -31,6 +31,18 @@ def test_rows_are_dealt_out_by_status_when_copies_are_dropped(spark):
     assert "rangepartitioning(status" in only
 
 
+def test_rewriting_cleans_once(spark, sf001, monkeypatch):
+    write, plans = Q.write_table, []
+
+    def noted(rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args, **options)
+
+    monkeypatch.setattr(Q, "write_table", noted)
+    Q.write_partitioned(spark, sf001)
+    assert len(plans) == 2 and all("InMemoryTableScan" in p for p in plans)
+
+
 def test_only_orders_with_several_addresses_are_links(spark, monkeypatch):
     links = []
     monkeypatch.setattr(assemble, "components", lambda df, run=assemble.components: links.extend(df.collect()) or run(df))
