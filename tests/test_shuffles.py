@@ -43,6 +43,13 @@ def test_rewriting_cleans_once(spark, sf001, monkeypatch):
     assert len(plans) == 2 and all("InMemoryTableScan" in p for p in plans)
 
 
+def test_orders_are_assembled_in_one_shuffle(spark):
+    raw = frame(spark, ROWS)
+    found = assemble.assemble_orders(clean_orders_by_order(raw))
+    assert len(exchanges(found)) == 1
+    assert sorted(found.collect()) == sorted(assemble.assemble_orders(clean_orders(raw)).collect())
+
+
 def test_only_orders_with_several_addresses_are_links(spark, monkeypatch):
     links = []
     monkeypatch.setattr(assemble, "components", lambda df, run=assemble.components: links.extend(df.collect()) or run(df))
