@@ -43,6 +43,12 @@ def test_rewriting_cleans_once(spark, sf001, monkeypatch):
     assert len(plans) == 2 and all("InMemoryTableScan" in p for p in plans)
 
 
+def test_duplicate_groups_take_one_shuffle(spark):
+    found = duplicate_groups(frame(spark, ROWS))
+    assert len(exchanges(found)) == 1
+    assert [(r.order_id, r.copies, r.files) for r in found.collect()] == [("Q1", 2, 2)]
+
+
 def test_orders_are_assembled_in_one_shuffle(spark):
     raw = frame(spark, ROWS)
     found = assemble.assemble_orders(clean_orders_by_order(raw))
