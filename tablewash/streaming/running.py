@@ -17,7 +17,7 @@ from tablewash.functions.numbers import round_half_up
 from tablewash.operators.quality import funnel_rows
 from tablewash.plans.orders import stage_expression, with_normalized
 from tablewash.sources.raw import OTHERS
-from tablewash.streaming.clean_on_arrival import clean_arrivals, distinct_arrivals, on_arrival
+from tablewash.streaming.clean_on_arrival import distinct_arrivals, distinct_clean_arrivals, on_arrival
 from tablewash.workspace import path_exists
 
 
@@ -39,14 +39,14 @@ def running_revenue_by_status(spark: SparkSession, src: str, checkpoint: str) ->
     exact = F.col("order_total").try_cast("decimal(28,2)")
     rest = F.when(exact.isNull(), F.col("order_total"))
     sums = F.sum(F.coalesce(exact, F.lit(0).cast("decimal(28,2)"))), F.sum(F.coalesce(rest, F.lit(0.0)))
-    totals = lambda rows: clean_arrivals(distinct_arrivals(rows)).groupBy("status").agg(F.count(F.lit(1)), *sums)
+    totals = lambda rows: distinct_clean_arrivals(rows, "status", "order_total").groupBy("status").agg(F.count(F.lit(1)), *sums)
     result = _totals(spark, src, checkpoint, totals, "status string, orders long, exact decimal(38,2), exact_empty boolean, rest double")
     return result.select("status", "orders", round_half_up(F.col("exact").cast("double") + F.col("rest"), 2).alias("revenue"))
 
 
 def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str) -> DataFrame:
     """Clean orders per country, kept in state."""
-    counts = lambda rows: clean_arrivals(distinct_arrivals(rows)).groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
+    counts = lambda rows: distinct_clean_arrivals(rows, "country").groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
     return _totals(spark, src, checkpoint, counts, "country string, orders long")
 
 

@@ -3,9 +3,11 @@
 import tablewash.queries as Q
 from conftest import frame
 from tablewash.operators import assemble
-from tablewash.operators.quality import duplicate_groups
+from tablewash.operators.quality import duplicate_groups, funnel_by_file
 from tablewash.plans.job import staged_for_write
 from tablewash.plans.orders import clean_orders, clean_orders_by_order
+from tablewash.sources.raw import with_others
+from tablewash.streaming.clean_on_arrival import distinct_clean_arrivals
 
 ROWS = [
     (order, name, email, "2023-04-09", product, "2", "1.50", "Peru", status, None, file)
@@ -62,3 +64,24 @@ def test_only_orders_with_several_addresses_are_links(spark, monkeypatch):
     found = assemble.customer_master(clean_orders_by_order(frame(spark, ROWS))).collect()
     assert [tuple(r) for r in links] == [("i@holm.example", "ida@holm.example")]
     assert {r.customer_id: r.orders for r in found} == {"Q1": 2, "Q3": 1}
+
+
+def test_file_numbers_are_sent_to_the_rows(spark):
+    seen = spark.createDataFrame([("b.csv", "2024-01-01"), ("a.csv", "2024-01-02")], "object_key string, first_event_time string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = funnel_by_file(frame(spark, ROWS), seen)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = {r.source_file: (r.raw_rows, r.duplicate_rows, r.clean_rows) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+    assert rows == {"a.csv": (1, 1, 0), "b.csv": (6, 0, 4)}
+
+
+def test_running_totals_shuffle_only_what_they_count(spark):
+    found = distinct_clean_arrivals(with_others(frame(spark, ROWS).drop("source_file")), "country")
+    above, _ = found._jdf.queryExecution().executedPlan().toString().split("Exchange ", 1)
+    assert "customer_name" not in above
+    assert [r.country for r in found.collect()] == ["Peru"] * 4
