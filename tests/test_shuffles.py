@@ -85,3 +85,9 @@ def test_running_totals_shuffle_only_what_they_count(spark):
     above, _ = found._jdf.queryExecution().executedPlan().toString().split("Exchange ", 1)
     assert "customer_name" not in above
     assert [r.country for r in found.collect()] == ["Peru"] * 4
+
+
+def test_values_are_cleaned_once(spark):
+    for found in (clean_orders(frame(spark, ROWS)), distinct_clean_arrivals(with_others(frame(spark, ROWS).drop("source_file")))):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("initcap(") == 2  # customer_name and country

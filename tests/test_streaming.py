@@ -143,3 +143,19 @@ def test_refresh_makes_up_for_a_failed_job(spark, tmp_path, monkeypatch):
     assert arrival.clean_on_arrival_refresh(spark, src, dst, ckpt, database=None) is not None
     assert read_partitioned(spark, dst).count() == 2
     assert arrival.clean_on_arrival_refresh(spark, src, dst, ckpt, database=None) is None
+
+
+def test_compressed_arrivals_and_state_off_the_heap(spark, tmp_path):
+    import gzip
+
+    src, dst, ckpt = (str(tmp_path / name) for name in ("raw", "clean", "ckpt"))
+    os.makedirs(src)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for name, lines in (("a", FIRST), ("b", SECOND)):
+        with gzip.open(f"{src}/{name}.csv.gz", "wt", encoding="utf-8") as f:
+            f.write(HEADER + "".join(lines))
+        clean_on_arrival_incremental(spark, src, dst, ckpt, path_glob="*.csv.gz")
+    assert sorted(r.order_id for r in read_partitioned(spark, dst).collect()) == ["T1", "T2", "T4"]
+    with open(f"{ckpt}/rows/offsets/1", encoding="utf-8") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
