@@ -1,11 +1,13 @@
 """How often the rows of large tables are shuffled, on order rows made up for these tests."""
 
+import re
+
 import tablewash.queries as Q
 from conftest import frame
 from tablewash.operators import assemble
 from tablewash.operators.quality import duplicate_groups, funnel_by_file
 from tablewash.plans.job import staged_for_write
-from tablewash.plans.orders import clean_orders, clean_orders_by_order
+from tablewash.plans.orders import clean_orders, clean_orders_by_order, counted_rows, grouped_for_write
 from tablewash.sources.raw import with_others
 from tablewash.streaming.clean_on_arrival import distinct_clean_arrivals
 
@@ -33,6 +35,18 @@ def test_rows_are_dealt_out_by_status_when_copies_are_dropped(spark):
     assert "rangepartitioning(status" in only
 
 
+def test_rows_travel_as_one_text_and_come_back_unchanged(spark):
+    # Made-up values with the signs that keep packed values apart.
+    odd = [None, "", " ", "\x1e", "\x1f", "\x1e0", "\x1e1", "\x1e\x1f", "\x1f\x1e", "a\x1fb", "é|"]
+    rows = [tuple(odd[(i * k + k) % len(odd)] for k in range(1, 11)) + ("a.csv",) for i in range(len(odd))]
+    raw = frame(spark, rows + rows[:3])
+    found = grouped_for_write(raw)
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("customer_name" in k for k in keys)
+    order = lambda df: sorted(map(repr, df.collect()))
+    assert order(found) == order(counted_rows(raw)) and found.columns == counted_rows(raw).columns
+
+
 def test_rewriting_cleans_once(spark, sf001, monkeypatch):
     write, plans = Q.write_table, []
 
