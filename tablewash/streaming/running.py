@@ -17,13 +17,21 @@ from tablewash.functions.numbers import round_half_up
 from tablewash.operators.quality import funnel_rows
 from tablewash.plans.orders import normalize_orders, stage_expression
 from tablewash.spec import NORMALIZED
-from tablewash.streaming.clean_on_arrival import CSV_GLOB, ROW_KEY, distinct_clean_arrivals, on_arrival, row_key
+from tablewash.streaming.clean_on_arrival import CSV_GLOB, ROW_KEY, distinct_clean_arrivals, on_arrival, row_key, valid_arrivals
 from tablewash.workspace import path_exists
 
 
-def _totals(spark: SparkSession, src: str, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame], schema: str, path_glob: str) -> DataFrame:
+def _totals(
+    spark: SparkSession,
+    src: str,
+    checkpoint: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    aggregate: Callable[[DataFrame], DataFrame],
+    schema: str,
+    path_glob: str,
+) -> DataFrame:
     """Catch up with the arrivals; then the state's keys and totals in the columns of ``schema``, none if no file has arrived yet."""
-    on_arrival(spark, src, checkpoint, lambda rows: aggregate(rows).writeStream.format("noop").outputMode("update"), path_glob=path_glob)
+    on_arrival(spark, src, checkpoint, prepare, lambda rows: aggregate(rows).writeStream.format("noop").outputMode("update"), path_glob=path_glob)
     empty = spark.createDataFrame([], schema)
     if not path_exists(spark, f"{checkpoint}/rows/state"):
         return empty
@@ -39,15 +47,17 @@ def running_revenue_by_status(spark: SparkSession, src: str, checkpoint: str, pa
     exact = F.col("order_total").try_cast("decimal(28,2)")
     rest = F.when(exact.isNull(), F.col("order_total"))
     sums = F.sum(F.coalesce(exact, F.lit(0).cast("decimal(28,2)"))), F.sum(F.coalesce(rest, F.lit(0.0)))
-    totals = lambda rows: distinct_clean_arrivals(rows, "status", "order_total").groupBy("status").agg(F.count(F.lit(1)), *sums)
-    result = _totals(spark, src, checkpoint, totals, "status string, orders long, exact decimal(38,2), exact_empty boolean, rest double", path_glob)
+    needed = "status", "order_total"
+    totals = lambda rows: distinct_clean_arrivals(rows, *needed).groupBy("status").agg(F.count(F.lit(1)), *sums)
+    schema = "status string, orders long, exact decimal(38,2), exact_empty boolean, rest double"
+    result = _totals(spark, src, checkpoint, lambda raw: valid_arrivals(raw, *needed), totals, schema, path_glob)
     return result.select("status", "orders", round_half_up(F.col("exact").cast("double") + F.col("rest"), 2).alias("revenue"))
 
 
 def running_orders_by_country(spark: SparkSession, src: str, checkpoint: str, path_glob: str = CSV_GLOB) -> DataFrame:
     """Clean orders per country, kept in state."""
     counts = lambda rows: distinct_clean_arrivals(rows, "country").groupBy("country").agg(F.count(F.lit(1)).alias("orders"))
-    return _totals(spark, src, checkpoint, counts, "country string, orders long", path_glob)
+    return _totals(spark, src, checkpoint, lambda raw: valid_arrivals(raw, "country"), counts, "country string, orders long", path_glob)
 
 
 def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, path_glob: str = CSV_GLOB) -> DataFrame:
@@ -58,13 +68,16 @@ def running_quality_funnel(spark: SparkSession, src: str, checkpoint: str, path_
     read the same source, so each micro-batch counts the same files in both.
     """
 
+    def staged(raw: DataFrame) -> DataFrame:
+        normalized = normalize_orders(raw.withColumn(ROW_KEY, row_key()), prefix=NORMALIZED)
+        return normalized.select(ROW_KEY, F.coalesce(stage_expression(), F.lit("clean")).alias("kind"))
+
     def kinds(arrivals: DataFrame) -> DataFrame:
         raw = arrivals.select(F.lit("raw").alias("kind"))
-        normalized = normalize_orders(arrivals.withColumn(ROW_KEY, row_key()), prefix=NORMALIZED)
-        staged = normalized.select(ROW_KEY, F.coalesce(stage_expression(), F.lit("clean")).alias("kind")).dropDuplicates([ROW_KEY])
-        return raw.unionByName(staged.drop(ROW_KEY)).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+        distinct = arrivals.dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+        return raw.unionByName(distinct).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
 
-    counts_by_kind = _totals(spark, src, checkpoint, kinds, "kind string, rows long", path_glob)
+    counts_by_kind = _totals(spark, src, checkpoint, staged, kinds, "kind string, rows long", path_glob)
     rows = F.col("rows")
     counts = counts_by_kind.agg(
         F.sum(F.when(F.col("kind") == "raw", rows)).alias("raw_rows"),

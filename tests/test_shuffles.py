@@ -10,6 +10,7 @@ from tablewash.plans.job import staged_for_write
 from tablewash.plans.orders import clean_orders, clean_orders_by_order, counted_rows, grouped_for_write
 from tablewash.sources.raw import with_others
 from tablewash.streaming.clean_on_arrival import distinct_clean_arrivals
+from tablewash.streaming.running import running_revenue_by_status
 
 ROWS = [
     (order, name, email, "2023-04-09", product, "2", "1.50", "Peru", status, None, file)
@@ -105,3 +106,13 @@ def test_values_are_cleaned_once(spark):
     for found in (clean_orders(frame(spark, ROWS)), distinct_clean_arrivals(with_others(frame(spark, ROWS).drop("source_file")))):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("initcap(") == 2  # customer_name and country
+
+
+def test_running_totals_store_only_what_they_count(spark, tmp_path):
+    rows = frame(spark, ROWS).drop("source_file")
+    rows.write.csv(f"{tmp_path}/in", header=True)
+    found = running_revenue_by_status(spark, f"{tmp_path}/in", f"{tmp_path}/checkpoint")
+    assert {r.status: (r.orders, r.revenue) for r in found.collect()} == {"paid": (2, 6.0), "returned": (1, 3.0), None: (1, 3.0)}
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/checkpoint/prepared")
+    assert stored.columns == ["_row_key", "status", "order_total"]
+    assert stored.count() == 5  # the copy goes later, the two rows without an order number are gone
