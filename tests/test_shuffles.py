@@ -6,6 +6,7 @@ import tablewash.queries as Q
 from conftest import frame
 from tablewash.operators import assemble
 from tablewash.operators.quality import duplicate_groups, funnel_by_file
+from tablewash.plans import sizing
 from tablewash.plans.job import staged_for_write
 from tablewash.plans.orders import clean_orders, clean_orders_by_order, counted_rows, grouped_for_write
 from tablewash.sources.raw import with_others
@@ -116,3 +117,13 @@ def test_running_totals_store_only_what_they_count(spark, tmp_path):
     stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/checkpoint/prepared")
     assert stored.columns == ["_row_key", "status", "order_total"]
     assert stored.count() == 5  # the copy goes later, the two rows without an order number are gone
+
+
+def test_large_files_are_dealt_out_in_more_parts(spark, tmp_path, monkeypatch):
+    frame(spark, ROWS).repartition(2).write.csv(f"{tmp_path}/in", header=True)
+    raw = spark.read.csv(f"{tmp_path}/in", header=True)
+    parts = lambda: re.search(r"rangepartitioning\(.*, (\d+)\)", exchanges(grouped_for_write(raw))[0])[1]
+    assert parts() == spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(sizing, "BYTES_PER_WRITER", 10)
+    assert int(parts()) > 40
+    assert sorted(map(repr, grouped_for_write(raw).collect())) == sorted(map(repr, counted_rows(raw).collect()))
